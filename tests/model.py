@@ -169,3 +169,89 @@ def is_num(v) -> bool:
 
 def isnan(x) -> bool:
     return isinstance(x, float) and math.isnan(x)
+
+
+def _order(rp):
+    r, p = rp
+    return (p["timestamp"], r["partition_no"], r["msg_offset"])
+
+
+def gridlock_alerts(data_dir: str) -> set:
+    rows = [rp for rp in accepted_payloads(data_dir, "traffic_signals") if is_int(rp[1].get("timestamp"))]
+    cnt, out = {}, set()
+    for r, p in sorted(rows, key=_order):
+        j = p["junction_id"]
+        w = coerced(p["avg_wait_sec"])
+        if w is not None and not math.isnan(w) and w > 180:
+            cnt[j] = cnt.get(j, 0) + 1
+        else:
+            cnt[j] = 0
+        if cnt[j] == 3:
+            out.add((r["partition_no"], r["msg_offset"]))
+            cnt[j] = 0
+    return out
+
+
+def aqi_alerts(data_dir: str) -> set:
+    rows = [rp for rp in accepted_payloads(data_dir, "air_quality") if is_int(rp[1].get("timestamp"))]
+    by_sensor = {}
+    for r, p in sorted(rows, key=_order):
+        a = coerced(p.get("aqi"))
+        if isinstance(p.get("aqi"), bool):
+            continue
+        if a is not None and not math.isnan(a) and a > 300:
+            by_sensor.setdefault(p["sensor_id"], []).append((p["timestamp"], r["partition_no"], r["msg_offset"]))
+    out = set()
+    for seq in by_sensor.values():
+        for b in seq:
+            last = max(x for x in seq if b[0] <= x[0] <= b[0] + 120000)
+            out.add((last[1], last[2]))
+    return out
+
+
+def pair_observations(data_dir: str) -> dict:
+    """{(partition, offset, other_bus): (other_timestamp, distance_m)}."""
+    rows = [rp for rp in accepted_payloads(data_dir, "bus_gps") if is_int(rp[1].get("timestamp"))]
+    latest, out = {}, {}
+    for r, p in sorted(rows, key=_order):
+        route, bus = p["route_id"], p["bus_id"]
+        seen = latest.setdefault(route, {})
+        for other, q in seen.items():
+            if other == bus:
+                continue
+            if abs(p["timestamp"] - q["timestamp"]) <= 600000:
+                out[(r["partition_no"], r["msg_offset"], other)] = (q["timestamp"], haversine(float(p["lat"]), float(p["lon"]), float(q["lat"]), float(q["lon"])))
+        seen[bus] = p
+    return out
+
+
+def haversine(lat1, lon1, lat2, lon2, r=6371000.0):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    dphi, dl = math.radians(lat2 - lat1), math.radians(lon2 - lon1)
+    a = math.sin(dphi / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+    return 2 * r * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+
+
+def bunching_alerts(data_dir: str) -> dict:
+    """{(partition, offset, other_bus): message}."""
+    rows = [rp for rp in accepted_payloads(data_dir, "bus_gps") if is_int(rp[1].get("timestamp"))]
+    latest, start, out = {}, {}, {}
+    for r, p in sorted(rows, key=_order):
+        route, bus = p["route_id"], p["bus_id"]
+        seen = latest.setdefault(route, {})
+        for other, q in seen.items():
+            if other == bus or abs(p["timestamp"] - q["timestamp"]) > 600000:
+                continue
+            d = haversine(float(p["lat"]), float(p["lon"]), float(q["lat"]), float(q["lon"]))
+            key = (route, min(bus, other), max(bus, other))
+            if d >= 200:
+                start.pop(key, None)
+            elif key not in start:
+                start[key] = p["timestamp"]
+            elif p["timestamp"] - start[key] >= 300000:
+                out[(r["partition_no"], r["msg_offset"], other)] = (
+                    f"Bus bunching detected on route {route} between {bus} and {other} with no more than {d:.1f}m separation."
+                )
+                start[key] = p["timestamp"]
+        seen[bus] = p
+    return out
