@@ -106,55 +106,40 @@ def json_string(value: Column, kind: Column) -> Column:
 def python_float_text(d: Column) -> Column:
     """Render a double the way Python's ``repr(float)`` does.
 
-    Spark prints doubles like Java (``1.0E7``, ``1.5E-5``); Python switches to
-    exponent form only below 1e-4 or from 1e16 up and writes ``1e+16``.
-    Between 1e-3 and 1e7 both agree.
+    Spark prints doubles like Java (``1.0E7``, ``1.5E-5``); Python writes
+    positional digits from 1e-4 up to 1e16 and ``1e+16``-style exponents
+    outside. Between 1e-3 and 1e7 both agree, which covers device readings;
+    the other ranges are rewritten from the shortest decimal digits.
     """
     s = d.cast("string")
-    m = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, m, 1)
-    lead = F.regexp_extract(s, m, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, m, 3), "0+$", "")
-    exp = F.regexp_extract(s, m, 4).try_cast("int")
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    # Positional form for -4 <= exp < 16.
-    int_len = exp + 1
-    padded = F.rpad(digits, F.greatest(int_len, n), "0")
-    int_part = F.substring(padded, 1, int_len)
-    frac_part = F.substring(padded, int_len + 1, 400)
-    positive_pos = F.concat(int_part, F.lit("."), F.when(frac_part == "", F.lit("0")).otherwise(frac_part))
-    negative_pos = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    positional = F.concat(sign, F.when(exp >= 0, positive_pos).otherwise(negative_pos))
-    scientific = F.concat(
-        sign,
-        lead,
-        F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
+    positional = F.regexp_replace(F.regexp_replace(d.cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0")
+    mantissa = F.regexp_replace(F.regexp_replace(s, "E.*$", ""), r"\.0$", "")
+    exp = F.regexp_extract(s, "E(-?[0-9]+)$", 1).try_cast("int")
+    scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    a = F.abs(d)
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(d), F.lit("nan"))
         .when(d == float("inf"), F.lit("inf"))
         .when(d == float("-inf"), F.lit("-inf"))
         .when(~s.contains("E"), s)
-        .when((exp >= -4) & (exp < 16), positional)
+        .when((a >= 1e-4) & (a < 1e16), positional)
         .otherwise(scientific)
     )
 
 
-def python_text(value: Column, kind: Column) -> Column:
+def python_text(value: Column, kind: Column, number: Column | None = None) -> Column:
     """Render a JSON value as Python prints the decoded value in a message.
 
     Integers as written, other numbers in shortest round-trip form, ``None`` for
-    null or absent, ``True``/``False``, strings unquoted.
+    null or absent, ``True``/``False``, strings unquoted. ``number`` may pass the
+    field's already-decoded double.
     """
+    num = number if number is not None else F.try_variant_get(value, "$", "double")
     return (
         F.when(kind.isNull() | (kind == NULL), F.lit("None"))
         .when(kind == INT, as_text(value))
-        .when(kind == FLOAT, python_float_text(F.try_variant_get(value, "$", "double")))
+        .when(kind == FLOAT, python_float_text(num))
         .when(kind == BOOL, F.when(F.try_variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(kind == STRING, as_text(value))
         .otherwise(value.cast("string"))

@@ -53,9 +53,15 @@ def _field(name: str) -> Column:
     return F.col("payload").getField(name)
 
 
+# Numeric fields whose checks read the value as a JSON number or boolean.
+RANGE_FIELDS = ("lat", "lon", "speed_kmh", "voltage", "power_factor")
+
+
 def _kinds(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Materialise the JSON kind of each field once (``k_<field>``)."""
-    return df.withColumns({f"k_{f}": jv.json_kind(_field(f)) for f in fields})
+    """Materialise the JSON kind of each field once (``k_<field>``), then numeric readings (``n_<field>``)."""
+    df = df.withColumns({f"k_{f}": jv.json_kind(_field(f)) for f in fields})
+    nums = {f"n_{f}": jv.number_or_bool(_field(f), _kind(f)) for f in fields if f in RANGE_FIELDS}
+    return df.withColumns(nums) if nums else df
 
 
 def _kind(name: str) -> Column:
@@ -72,10 +78,10 @@ def _missing_timestamp() -> Column:
 
 def _out_of_range(name: str, lo: float, hi: float, template: str) -> Column:
     """Message when a field is not a JSON number/boolean in [lo, hi]; ``{v}`` shows the value as sent."""
-    v = jv.number_or_bool(_field(name), _kind(name))
+    v = F.col(f"n_{name}")
     ok = F.coalesce(v.between(lo, hi), F.lit(False))
     left, right = template.split("{v}")
-    return F.when(~ok, F.concat(F.lit(left), jv.python_text(_field(name), _kind(name)), F.lit(right)))
+    return F.when(~ok, F.concat(F.lit(left), jv.python_text(_field(name), _kind(name), v), F.lit(right)))
 
 
 def _air_checks() -> list[Column]:

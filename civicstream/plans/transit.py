@@ -58,7 +58,7 @@ def enriched_message_value(raw_text: Column) -> Column:
     original = F.from_json(raw_text, "map<string,variant>", jv.JSON_OPTIONS)
     extra_keys = ["route_name", "terminal", "scheduled_arrival_time", "enrichment_status"]
     kept = F.map_filter(original, lambda k, v: ~k.isin(*extra_keys))
-    added = F.create_map(*[x for k in extra_keys for x in (F.lit(k), F.to_variant_object(F.col(k)))])
+    added = F.from_json(F.to_json(F.struct(*[F.col(k) for k in extra_keys])), "map<string,variant>")
     return F.to_json(F.map_concat(kept, added))
 
 

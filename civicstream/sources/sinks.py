@@ -74,7 +74,7 @@ def write_json_lines(df: DataFrame, path: str) -> bool:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job state under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
     return os.path.join(base, name)

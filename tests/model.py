@@ -255,3 +255,67 @@ def bunching_alerts(data_dir: str) -> dict:
                 start[key] = p["timestamp"]
         seen[bus] = p
     return out
+
+
+def _arrival(rp):
+    r, _ = rp
+    return (r["broker_ts"], r["partition_no"], r["msg_offset"])
+
+
+def stream_gridlock_alerts(data_dir: str) -> set:
+    """Gridlock in arrival order (late records processed)."""
+    rows = accepted_payloads(data_dir, "traffic_signals")
+    cnt, out = {}, set()
+    for r, p in sorted(rows, key=_arrival):
+        j = p["junction_id"]
+        w = coerced(p["avg_wait_sec"])
+        cnt[j] = cnt.get(j, 0) + 1 if (w is not None and not math.isnan(w) and w > 180) else 0
+        if cnt[j] == 3:
+            out.add((r["partition_no"], r["msg_offset"]))
+            cnt[j] = 0
+    return out
+
+
+def stream_bunching_alerts(data_dir: str) -> set:
+    """Bunching in arrival order: {(partition, offset, other_bus)}."""
+    rows = [rp for rp in accepted_payloads(data_dir, "bus_gps") if is_int(rp[1].get("timestamp"))]
+    latest, start, out = {}, {}, set()
+    for r, p in sorted(rows, key=_arrival):
+        route, bus = p["route_id"], p["bus_id"]
+        seen = latest.setdefault(route, {})
+        for other, q in seen.items():
+            if other == bus or abs(p["timestamp"] - q["timestamp"]) > 600000:
+                continue
+            d = haversine(float(p["lat"]), float(p["lon"]), float(q["lat"]), float(q["lon"]))
+            key = (route, min(bus, other), max(bus, other))
+            if d >= 200:
+                start.pop(key, None)
+            elif key not in start:
+                start[key] = p["timestamp"]
+            elif p["timestamp"] - start[key] >= 300000:
+                out.add((r["partition_no"], r["msg_offset"], other))
+                start[key] = p["timestamp"]
+        seen[bus] = p
+    return out
+
+
+def stream_aqi_alerts(data_dir: str) -> list:
+    """AQI timers with a watermark that moves after every record: emitted (partition, offset), in order."""
+    rows = [rp for rp in accepted_payloads(data_dir, "air_quality") if is_int(rp[1].get("timestamp"))]
+    pending, timers, out = {}, [], []
+    max_ts = None
+    for r, p in sorted(rows, key=_arrival):
+        s = p["sensor_id"]
+        a = p.get("aqi")
+        v = None if isinstance(a, bool) else coerced(a)
+        if v is not None and not math.isnan(v) and v > 300:
+            pending[s] = (r["partition_no"], r["msg_offset"])
+            timers.append((p["timestamp"] + 120000, s))
+        max_ts = p["timestamp"] if max_ts is None else max(max_ts, p["timestamp"])
+        wm = max_ts - 10000
+        timers.sort()
+        while timers and timers[0][0] <= wm:
+            _, ts_sensor = timers.pop(0)
+            if pending.get(ts_sensor) is not None:
+                out.append(pending.pop(ts_sensor))
+    return out
