@@ -52,7 +52,7 @@ def records(
     ``(name, Column)`` pairs over the decoded record.
     """
     decoded = decoded_feed(landed.read_feed(spark, data_dir, feed), feed)
-    out = project(decoded, feed, columns).dropDuplicates(landed.RECORD_KEY)
+    out = project(decoded, feed, columns).transform(landed.distinct_records)
     return out.filter(F.col("is_valid")) if valid_only else out
 
 

@@ -33,10 +33,37 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one copy of each landed record.
+
+    Copies of a record are whole-row duplicates, and every column derived
+    from a record is a deterministic function of its bytes, so ``distinct``
+    over the projected columns removes exactly the copies. It runs as a
+    hash aggregate with map-side combining; a ``dropDuplicates`` on the key
+    would need a sort-based ``first()`` for every string column.
+    """
+    return df.distinct()
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A landed table written as one large row group is read by a single task,
+    and every per-record step after it (UTF-8 checks, JSON decoding,
+    validation) would run on one core. Such a scan is redistributed round-robin
+    before decoding. A scan that is already wide, as any large landing table
+    is, is left alone: no extra shuffle of the raw bytes.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Raw landed records of one feed, tagged with ``source_topic``; copies are not yet removed."""
     df = spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, config.RAW_TABLE[feed]))
-    return df.withColumn("source_topic", F.lit(feed))
+    return spread_narrow_scan(df).withColumn("source_topic", F.lit(feed))
 
 
 def read_feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
