@@ -104,3 +104,18 @@ def bus_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("occupancy_pct").alias("max_occupancy_pct"),
         F.avg("speed_kmh").alias("avg_speed_kmh"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the route lookup, used by the tests.
+ROUTE_SCHEDULE_LOOKUP_SQL = r"""
+WITH stripped AS (
+  SELECT line_no,
+         regexp_replace(route_id, '^\s+|\s+$', '', 'g') AS route_id,
+         regexp_replace(route_name, '^\s+|\s+$', '', 'g') AS route_name,
+         regexp_replace(terminal, '^\s+|\s+$', '', 'g') AS terminal,
+         regexp_replace(scheduled_arrival_time, '^\s+|\s+$', '', 'g') AS scheduled_arrival_time
+  FROM route_schedule WHERE route_id IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY line_no DESC) AS r FROM stripped)
+SELECT route_id, route_name, terminal, scheduled_arrival_time FROM ranked WHERE r = 1
+"""
