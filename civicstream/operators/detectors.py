@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from civicstream import config
 from civicstream.functions import geo
 from civicstream.operators import sequence
+from civicstream.operators.materialize import reuse
 
 ORDER = ["timestamp", "partition_no", "msg_offset"]
 INCIDENT_COLUMNS = ["alert_type", "severity", "timestamp", "location", "message"]
@@ -34,7 +35,7 @@ def is_slow(wait: Column, threshold: float = config.GRIDLOCK_WAIT_SEC) -> Column
 
 def gridlock_scan(traffic: DataFrame, bucket_ms: int, threshold: float = config.GRIDLOCK_WAIT_SEC, cycles: int = config.GRIDLOCK_CYCLES) -> DataFrame:
     """Add ``slow``, ``run`` (consecutive slow cycles so far), ``run_id`` and ``alert`` per traffic record."""
-    df = traffic.withColumn("slow", is_slow(F.col("avg_wait_sec"), threshold)).withColumn("_bucket", sequence.bucket_of(F.col("timestamp"), bucket_ms))
+    df = reuse(traffic.withColumn("slow", is_slow(F.col("avg_wait_sec"), threshold)).withColumn("_bucket", sequence.bucket_of(F.col("timestamp"), bucket_ms)))
     scanned = sequence.running_reset_scan(df, ["junction_id"], ORDER, "_bucket", ~F.col("slow"))
     return scanned.withColumn("alert", F.col("slow") & (F.col("run") % cycles == 0)).drop("_bucket")
 
@@ -61,6 +62,7 @@ def aqi_breaches(air: DataFrame, level: float = config.AQI_EMERGENCY_LEVEL) -> D
 
 def aqi_emergency(breaches: DataFrame, timer_ms: int = config.AQI_TIMER_MS) -> DataFrame:
     """Distinct breaches that some breach's timer emits: for each breach, the sensor's last breach within ``timer_ms``."""
+    breaches = reuse(breaches)
     picked = sequence.lookahead_window_max(
         breaches, ["sensor_id"], "timestamp", timer_ms, F.struct(*[F.col(c) for c in ORDER]), "_picked"
     )
@@ -91,7 +93,7 @@ def pair_observations(pings: DataFrame, max_age_ms: int = config.BUNCHING_MAX_AG
     No step enumerates all ping pairs of a route.
     """
     chunk = F.floor(F.col("timestamp") / F.lit(max_age_ms)).cast("bigint")
-    p = pings.filter(F.col("timestamp").isNotNull() & F.col("route_id").isNotNull() & F.col("bus_id").isNotNull()).withColumn("_c", chunk)
+    p = reuse(pings.filter(F.col("timestamp").isNotNull() & F.col("route_id").isNotNull() & F.col("bus_id").isNotNull()).withColumn("_c", chunk))
     active = p.select("route_id", "_c", F.col("bus_id").alias("other_bus_id")).distinct()
     active = active.unionByName(active.withColumn("_c", F.col("_c") + 1)).distinct()
     probes = p.join(active, ["route_id", "_c"]).filter(F.col("other_bus_id") != F.col("bus_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicstream import config
 from civicstream.functions import json_values as jv
+from civicstream.sources import landed
 
 STATUS_OK = "ok"
 STATUS_TOMBSTONE = "tombstone"
@@ -32,16 +33,29 @@ def parsed_fields(feed: str) -> tuple[str, ...]:
 
 
 def decode_records(df: DataFrame, feed: str) -> DataFrame:
-    """Add ``raw_text``, ``status``, ``is_object`` and the parsed ``payload`` struct to landed records."""
+    """Add ``raw_text``, ``status``, ``is_object`` and the parsed ``payload`` struct to landed records.
+
+    Decoding is the heaviest per-record step, so a batch input read by fewer
+    tasks than there are cores is spread first (see ``spread_narrow_scan``).
+    """
+    df = landed.spread_narrow_scan(df)
     value_text = F.col("msg_value").cast("string")
     valid_utf8 = F.is_valid_utf8(value_text)
-    out = df.withColumn("raw_text", F.make_valid_utf8(value_text)).withColumn(
-        "payload", F.when(valid_utf8, jv.parse_payload(F.col("raw_text"), parsed_fields(feed)))
+    text = F.make_valid_utf8(value_text)
+    # The decoded columns come out of a one-row generator. Filters on
+    # anything derived from the payload then stay above the decoding instead
+    # of being pushed below it, where each reference would parse the JSON
+    # again.
+    decoded = F.struct(
+        valid_utf8.alias("utf8_ok"),
+        text.alias("raw_text"),
+        F.when(valid_utf8, jv.parse_payload(text, parsed_fields(feed))).alias("payload"),
     )
+    out = df.select("*", F.inline(F.array(decoded)))
     is_object = jv.is_json_object(F.col("payload"))
     status = (
         F.when(F.col("msg_value").isNull(), F.lit(STATUS_TOMBSTONE))
-        .when(~valid_utf8, F.lit(STATUS_BAD_UTF8))
+        .when(~F.col("utf8_ok"), F.lit(STATUS_BAD_UTF8))
         .when(is_object, F.lit(STATUS_OK))
         .when(F.from_json(F.col("raw_text"), "variant", jv.JSON_OPTIONS).isNotNull(), F.lit(STATUS_NOT_OBJECT))
         .otherwise(F.lit(STATUS_BAD_JSON))

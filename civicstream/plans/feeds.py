@@ -45,15 +45,22 @@ def records(
     feed: str,
     columns: Iterable[str | tuple[str, Column]] = (),
     valid_only: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Distinct records of a landed feed with their verdict and the requested typed columns.
 
     ``columns`` names typed readings (see ``validation.typed_columns``) or
-    ``(name, Column)`` pairs over the decoded record.
+    ``(name, Column)`` pairs over the decoded record; ``where`` keeps only
+    records matching a condition on the decoded record.
     """
     decoded = decoded_feed(landed.read_feed(spark, data_dir, feed), feed)
-    out = project(decoded, feed, columns).transform(landed.distinct_records)
-    return out.filter(F.col("is_valid")) if valid_only else out
+    if valid_only:
+        # The verdict is a function of the record, so filtering before
+        # removing copies is exact and keeps rejects out of the shuffle.
+        decoded = decoded.filter(F.col("is_valid"))
+    elif where is not None:
+        decoded = decoded.filter(where)
+    return project(decoded, feed, columns).transform(landed.distinct_records)
 
 
 def accepted(spark: SparkSession, data_dir: str, feed: str, columns: Iterable[str | tuple[str, Column]] = ()) -> DataFrame:
@@ -61,12 +68,12 @@ def accepted(spark: SparkSession, data_dir: str, feed: str, columns: Iterable[st
     return records(spark, data_dir, feed, columns, valid_only=True)
 
 
-def all_feeds(spark: SparkSession, data_dir: str, columns_by_feed=None) -> DataFrame:
+def all_feeds(spark: SparkSession, data_dir: str, columns_by_feed=None, where: Column | None = None) -> DataFrame:
     """Distinct records of the four feeds with their verdict, unioned by name."""
     frames = []
     for feed in config.FEEDS:
         cols = (columns_by_feed or {}).get(feed, ())
-        frames.append(records(spark, data_dir, feed, cols))
+        frames.append(records(spark, data_dir, feed, cols, where=where))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -50,20 +50,24 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
     A landed table written as one large row group is read by a single task,
     and every per-record step after it (UTF-8 checks, JSON decoding,
-    validation) would run on one core. Such a scan is redistributed round-robin
-    before decoding. A scan that is already wide, as any large landing table
-    is, is left alone: no extra shuffle of the raw bytes.
+    validation) would run on one core. Such a scan is redistributed by the
+    record key before decoding, so copies of a record meet in one partition
+    and the later de-duplication needs no second shuffle. A scan that is
+    already wide, as any large landing table is, is left alone: no extra
+    shuffle of the raw bytes.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *RECORD_KEY)
     return df
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Raw landed records of one feed, tagged with ``source_topic``; copies are not yet removed."""
     df = spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, config.RAW_TABLE[feed]))
-    return spread_narrow_scan(df).withColumn("source_topic", F.lit(feed))
+    return df.withColumn("source_topic", F.lit(feed))
 
 
 def read_feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
