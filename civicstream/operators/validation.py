@@ -44,7 +44,7 @@ def decode_records(df: DataFrame, feed: str) -> DataFrame:
     text = F.make_valid_utf8(value_text)
     # The decoded columns come out of a one-row generator. Filters on
     # anything derived from the payload then stay above the decoding instead
-    # of being pushed below it, where each reference would parse the JSON
+    # of being pushed below it, where each use of a field would parse the JSON
     # again.
     decoded = F.struct(
         valid_utf8.alias("utf8_ok"),
@@ -167,7 +167,7 @@ _CHECKS = {
 def validate_records(decoded: DataFrame, feed: str) -> DataFrame:
     """Add ``k_<field>`` kinds, ``error_reason`` and ``is_valid`` to decoded records.
 
-    Unknown feeds pass (no checks), as the reference producers let unknown payload types through.
+    A feed without rules passes every well-formed record; only malformed values are rejected.
     """
     fields = parsed_fields(feed)
     df = _kinds(decoded, fields)

@@ -106,7 +106,7 @@ def bus_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the route lookup, used by the tests.
+# Expected-result SQL (DuckDB dialect) of the route lookup, used by the tests.
 ROUTE_SCHEDULE_LOOKUP_SQL = r"""
 WITH stripped AS (
   SELECT line_no,
