@@ -106,9 +106,11 @@ def read_route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_route_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The timetable CSV file with its declared schema; ``line_no`` is the file line (header is line 1).
+    """The timetable CSV file with its declared schema, with ``line_no`` rising in file order.
 
-    Fails when the file is absent.
+    ``line_no`` comes from ``monotonically_increasing_id``, which grows with
+    the position in the file (split by split), so "the later line wins" can
+    be decided on it. Fails when the file is absent.
     """
     df = (
         spark.read.option("header", True)
@@ -116,9 +118,10 @@ def read_route_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema("route_id STRING, route_name STRING, terminal STRING, scheduled_arrival_time STRING")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # An empty field is an empty string (a terminal may be blank), not a null.
+        .option("nullValue", "\u0000")
         .csv(path)
     )
-    # A single timetable file is read by one task in file order, so the row index is the line order.
     return df.withColumn("line_no", F.monotonically_increasing_id() + 2)
 
 

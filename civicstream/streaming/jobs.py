@@ -159,11 +159,13 @@ def start_dlq_report_windowed(
     return counts.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None):
+def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None, log_rows: bool = False):
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             common.write_batch(batch, out_root, name, batch_id)
+            if log_rows:
+                sinks.console(batch.select("alert_type", "severity", "timestamp", "location", "message"))
             msgs = batch.select(F.lit(None).cast("string").alias("key"), F.to_json(F.struct("alert_type", "severity", "timestamp", "location", "message")).alias("value"))
             if bootstrap_servers:
                 sinks.write_topic(msgs, "incidents", bootstrap_servers)
@@ -175,25 +177,29 @@ def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None):
     return publish
 
 
-def start_gridlock(spark: SparkSession, traffic_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None) -> StreamingQuery:
-    """Gridlock detection per junction in arrival order; alerts go to the incident stream."""
+def start_gridlock(
+    spark: SparkSession, traffic_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False
+) -> StreamingQuery:
+    """Gridlock detection per junction in arrival order; alerts go to the incident stream (and the job log if asked)."""
     from civicstream.streaming import detectors
 
     common.use_rocksdb(spark)
     cycles = validated_stream(traffic_raw, config.TRAFFIC_SIGNALS, ("junction_id", "zone", "avg_wait_sec", "timestamp")).filter("is_valid")
     alerts = detectors.gridlock_stream(cycles)
-    return alerts.writeStream.foreachBatch(_alert_sink(out_root, "gridlock", bootstrap_servers)).option(
+    return alerts.writeStream.foreachBatch(_alert_sink(out_root, "gridlock", bootstrap_servers, log_rows)).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def start_bunching(spark: SparkSession, bus_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None) -> StreamingQuery:
-    """Bus bunching detection per route in arrival order; alerts go to the incident stream."""
+def start_bunching(
+    spark: SparkSession, bus_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False
+) -> StreamingQuery:
+    """Bus bunching detection per route in arrival order; alerts go to the incident stream (and the job log if asked)."""
     from civicstream.streaming import detectors
 
     common.use_rocksdb(spark)
     pings = validated_stream(bus_raw, config.BUS_GPS, ("bus_id", "route_id", "lat", "lon", "timestamp")).filter("is_valid")
     alerts = detectors.bunching_stream(pings)
-    return alerts.writeStream.foreachBatch(_alert_sink(out_root, "bunching", bootstrap_servers)).option(
+    return alerts.writeStream.foreachBatch(_alert_sink(out_root, "bunching", bootstrap_servers, log_rows)).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

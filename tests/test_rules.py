@@ -185,3 +185,22 @@ def test_unused_feed_passes(spark):
     decoded = val.decode_records(raw, config.BUS_GPS)
     assert decoded.first().status == "ok"
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_timetable_and_zone_csv(spark, scratch_dir):
+    from civicstream.sources import landed
+
+    # A made-up timetable file with a padded repeat of one route.
+    path = os.path.join(scratch_dir, "route_schedule.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("route_id,route_name,terminal,scheduled_arrival_time\n")
+        f.write("R1,North Line,North Depot,06:00\n")
+        f.write("R2,South Line,,07:15\n")
+        f.write(" R1 ,North Line , North Depot,\t06:30\n")
+    lk = {r.route_id: tuple(r) for r in transit.route_lookup(landed.read_route_schedule_csv(spark, path)).collect()}
+    assert lk == {"R1": ("R1", "North Line", "North Depot", "06:30"), "R2": ("R2", "South Line", "", "07:15")}
+    zpath = os.path.join(scratch_dir, "zone_profile.csv")
+    with open(zpath, "w", encoding="utf-8") as f:
+        f.write("zone,zone_name,population,number_schools\nZone-A,Alpha,1000,3\nZone-B,Beta,,2\n")
+    zones = landed.read_zone_profile_csv(spark, zpath).orderBy("zone").collect()
+    assert [tuple(z) for z in zones] == [("Zone-A", "Alpha", 1000, 3), ("Zone-B", "Beta", None, 2)]
