@@ -118,10 +118,11 @@ def read_route_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema("route_id STRING, route_name STRING, terminal STRING, scheduled_arrival_time STRING")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        # An empty field is an empty string (a terminal may be blank), not a null.
-        .option("nullValue", "\u0000")
         .csv(path)
     )
+    # A CSV field is never null: an empty one (a blank terminal) is the empty string.
+    fields = ["route_id", "route_name", "terminal", "scheduled_arrival_time"]
+    df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields])
     return df.withColumn("line_no", F.monotonically_increasing_id() + 2)
 
 
