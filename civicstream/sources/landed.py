@@ -59,7 +59,9 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    # Only when at least half the cores would sit idle: below that, one more
+    # pass over the raw bytes costs more than the missing parallelism.
+    if df.rdd.getNumPartitions() * 2 <= target:
         return df.repartition(target, *RECORD_KEY)
     return df
 
