@@ -139,8 +139,6 @@ def start_dlq_report_windowed(
     The watermark is the latest arrival time itself, so a period closes as
     soon as a later record arrives; copies are removed before counting.
     """
-    # A period closes once any feed has moved past it: follow the fastest feed's watermark.
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
     frames = [validated_stream(df, feed, dedup_delay="0 seconds") for feed, df in sources.items()]
     stream = frames[0]
     for f in frames[1:]:
@@ -156,7 +154,16 @@ def start_dlq_report_windowed(
         total = F.sum("count").over(Window.partitionBy("period_start"))
         common.write_batch(batch.withColumn("percentage", F.col("count") * F.lit(100.0) / total), out_root, "dlq_report", batch_id)
 
-    return counts.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # A period closes once any feed has moved past it: this query follows the
+    # fastest feed's watermark. The policy is fixed when the query starts (and
+    # kept in its checkpoint), so the session setting is restored afterwards.
+    key = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "max")
+    try:
+        return counts.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None, log_rows: bool = False):
