@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -80,7 +80,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def console(df: DataFrame, n: int = 20) -> Column | None:
-    """Print rows to the job log."""
+def console(df: DataFrame, n: int = 20) -> None:
+    """Print rows to the job log (the console sink of batch jobs)."""
     df.show(n, truncate=False)
-    return None
