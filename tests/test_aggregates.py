@@ -138,3 +138,89 @@ def test_wait_quantiles_within_rank_tolerance(spark, odd_dir, fn):
             target = math.ceil(q * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(xs)
+
+
+def test_aqi_from_pollutants(spark, odd_dir):
+    want = {}
+    for r, p in model.accepted_payloads(odd_dir, "air_quality"):
+        vals = [p.get(k) for k in ("pm25", "pm10", "no2")]
+        nums = [float(v) if model.is_num(v) else None for v in vals]
+        derived = None
+        if all(v is not None for v in nums):
+            derived = int(max(2.1 * max(nums[0], 5), 1.2 * max(nums[1], 10), 1.5 * max(nums[2], 5)))
+        rep = p.get("aqi") if model.is_int(p.get("aqi")) else None
+        want[(r["partition_no"], r["msg_offset"])] = (rep, derived, None if rep is None or derived is None else rep - derived)
+    from civicstream.plans import air as air_plans
+
+    got = {(r.partition_no, r.msg_offset): (r.reported_aqi, r.derived_aqi, r.aqi_diff) for r in air_plans.aqi_from_pollutants(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_decode_feed_records(spark, odd_dir):
+    from civicstream.plans import quality as q
+
+    got = {(r.partition_no, r.msg_offset): r for r in q.decode_feed_records(spark, odd_dir).collect()}
+    for rec in model.load_records(odd_dir, "air_quality"):
+        status, _, p = model.decode(rec["msg_value"])
+        g = got[(rec["partition_no"], rec["msg_offset"])]
+        p = p or {}
+        assert g.sensor_id == (p.get("sensor_id") if isinstance(p.get("sensor_id"), str) else None)
+        assert g.aqi == (p.get("aqi") if model.is_int(p.get("aqi")) else None)
+        assert g.timestamp == (p.get("timestamp") if model.is_int(p.get("timestamp")) else None)
+        pm = p.get("pm25")
+        assert g.pm25 == (float(pm) if model.is_num(pm) else None)
+        assert (g.event_time is None) == (g.timestamp is None)
+
+
+def test_timestamp_skew_audit(spark, odd_dir):
+    from civicstream.plans import operations
+
+    want = {}
+    for feed in model.RAW:
+        c = [0, 0, 0]
+        for r in model.load_records(odd_dir, feed):
+            status, _, p = model.decode(r["msg_value"])
+            if status != "ok" or not model.is_int(p.get("timestamp")):
+                continue
+            b = int(r["broker_ts"].timestamp() * 1000) if r["broker_ts"].tzinfo else int(r["broker_ts"].replace(tzinfo=UTC).timestamp() * 1000)
+            c[0] += 1
+            c[1] += p["timestamp"] > b + 300000
+            c[2] += p["timestamp"] < b - 31536000000
+        want[feed] = tuple(c)
+    got = {r.source_topic: (r.checked, r.future_skewed, r.too_old) for r in operations.timestamp_skew_audit(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_junction_gridlock_summary(spark, odd_dir):
+    alerts = model.gridlock_alerts(odd_dir)
+    acc = collections.defaultdict(lambda: [0, 0, None, 0])
+    for r, p in model.accepted_payloads(odd_dir, "traffic_signals"):
+        a = acc[(p["junction_id"], dt.date(1970, 1, 1) + dt.timedelta(days=p["timestamp"] // 86400000))]
+        w = model.coerced(p["avg_wait_sec"])
+        a[0] += 1
+        if not math.isnan(w):
+            a[1] += w > 180
+            a[2] = w if a[2] is None else max(a[2], w)
+        a[3] += (r["partition_no"], r["msg_offset"]) in alerts
+    got = {(r.junction_id, r.date): (r.cycles, r.slow_cycles, r.max_wait_sec, r.alerts) for r in traffic.junction_gridlock_summary(spark, odd_dir).collect()}
+    assert got == {k: tuple(v) for k, v in acc.items()}
+
+
+def test_meter_voltage_quality(spark, odd_dir):
+    acc = collections.defaultdict(lambda: [0, [], 0])
+    for r in model.load_records(odd_dir, "smart_meters"):
+        status, _, p = model.decode(r["msg_value"])
+        if status != "ok" or not model.is_int(p.get("timestamp")):
+            continue
+        errs = model.errors("smart_meters", p)
+        key_hour = p["timestamp"] // 3600000
+        if not errs:
+            a = acc[(p["ward_id"], key_hour)]
+            a[0] += 1
+            if model.is_num(p.get("voltage")):
+                a[1].append(float(p["voltage"]))
+        elif isinstance(p.get("ward_id"), str) and p["ward_id"] != "" and "Voltage" in "; ".join(errs):
+            acc[(p["ward_id"], key_hour)][2] += 1
+    want = {(w, _ts(h * 3600000)): (n, min(v) if v else None, max(v) if v else None, bad) for (w, h), (n, v, bad) in acc.items()}
+    got = {(r.ward_id, _naive(r.hour_start)): (r.readings, r.min_voltage, r.max_voltage, r.rejected_voltage) for r in energy.meter_voltage_quality(spark, odd_dir).collect()}
+    assert got == want
