@@ -94,8 +94,9 @@ def pair_observations(pings: DataFrame, max_age_ms: int = config.BUNCHING_MAX_AG
     """
     chunk = F.floor(F.col("timestamp") / F.lit(max_age_ms)).cast("bigint")
     p = reuse(pings.filter(F.col("timestamp").isNotNull() & F.col("route_id").isNotNull() & F.col("bus_id").isNotNull()).withColumn("_c", chunk))
-    active = p.select("route_id", "_c", F.col("bus_id").alias("other_bus_id")).distinct()
-    active = active.unionByName(active.withColumn("_c", F.col("_c") + 1)).distinct()
+    # A bus is a candidate partner in its own chunk and in the next one.
+    both_chunks = F.explode(F.array(F.col("_c"), F.col("_c") + 1)).alias("_c")
+    active = p.select("route_id", both_chunks, F.col("bus_id").alias("other_bus_id")).distinct()
     probes = p.join(active, ["route_id", "_c"]).filter(F.col("other_bus_id") != F.col("bus_id"))
     probe_rows = probes.select(
         "route_id", "other_bus_id", "_c", "timestamp", "partition_no", "msg_offset", "bus_id", "lat", "lon",
@@ -103,12 +104,11 @@ def pair_observations(pings: DataFrame, max_age_ms: int = config.BUNCHING_MAX_AG
         F.lit(None).cast("struct<ts:bigint,lat:double,lon:double>").alias("_pos"),
     )
     pos = p.select(
-        "route_id", F.col("bus_id").alias("other_bus_id"), "_c", "timestamp", "partition_no", "msg_offset",
+        "route_id", F.col("bus_id").alias("other_bus_id"), both_chunks, "timestamp", "partition_no", "msg_offset",
         F.lit(None).cast("string").alias("bus_id"), F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
         F.lit(0).alias("_probe"),
         F.struct(F.col("timestamp").alias("ts"), F.col("lat").alias("lat"), F.col("lon").alias("lon")).alias("_pos"),
     )
-    pos = pos.unionByName(pos.withColumn("_c", F.col("_c") + 1))
     w = Window.partitionBy("route_id", "other_bus_id", "_c").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = probe_rows.unionByName(pos).withColumn("_last", F.last("_pos", ignorenulls=True).over(w))
     obs = scanned.filter((F.col("_probe") == 1) & F.col("_last").isNotNull() & (F.col("timestamp") - F.col("_last.ts") <= max_age_ms))
