@@ -94,9 +94,8 @@ def lookahead_window_max(df: DataFrame, keys: list[str], ts: str, horizon_ms: in
     bounded by two buckets of one key rather than by the whole key.
     """
     b = F.floor(F.col(ts) / F.lit(horizon_ms)).cast("bigint")
-    base = df.withColumn("_b", b).withColumn("_v", value)
-    own = base.withColumn("_own", F.lit(True))
-    ahead = base.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ahead)
+    # Each row lands in its own bucket and, as look-ahead, in the previous one.
+    copies = F.inline(F.array(F.struct(b.alias("_b"), F.lit(True).alias("_own")), F.struct((b - 1).alias("_b"), F.lit(False).alias("_own"))))
+    both = df.withColumn("_v", value).select("*", copies)
     w = Window.partitionBy(*keys, "_b").orderBy(F.col(ts)).rangeBetween(0, horizon_ms)
     return both.withColumn(out, F.max("_v").over(w)).filter("_own").drop("_b", "_v", "_own")
