@@ -38,15 +38,18 @@ def validated_stream(raw: DataFrame, feed: str, extra: tuple = (), dedup_delay:
 
 
 def start_feed_validation(
-    spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint: str, bootstrap_servers: str | None = None
+    spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint: str, bootstrap_servers: str | None = None,
+    dedup_delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Validate the four landing topics continuously.
 
     Accepted records go to their clean topic (original key and JSON), rejects
     to one DLQ topic with the envelope; every record's verdict is also kept in
-    ``verdicts``.
+    ``verdicts``. Copies of a record (overlapping exports of the landing zone)
+    are recognised while they arrive within ``dedup_delay`` of arrival time;
+    a live topic delivers no copies.
     """
-    frames = [validated_stream(df, feed) for feed, df in sources.items()]
+    frames = [validated_stream(df, feed, dedup_delay=dedup_delay) for feed, df in sources.items()]
     stream = frames[0]
     for f in frames[1:]:
         stream = stream.unionByName(f)
