@@ -41,7 +41,8 @@ def decode_records(df: DataFrame, feed: str) -> DataFrame:
     df = landed.spread_narrow_scan(df)
     value_text = F.col("msg_value").cast("string")
     valid_utf8 = F.is_valid_utf8(value_text)
-    text = F.make_valid_utf8(value_text)
+    # Valid bytes are used as they are; only damaged values get U+FFFD replacements.
+    text = F.when(valid_utf8, value_text).otherwise(F.make_valid_utf8(value_text))
     # The decoded columns come out of a one-row generator. Filters on
     # anything derived from the payload then stay above the decoding instead
     # of being pushed below it, where each use of a field would parse the JSON
