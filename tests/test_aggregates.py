@@ -224,3 +224,22 @@ def test_meter_voltage_quality(spark, odd_dir):
     want = {(w, _ts(h * 3600000)): (n, min(v) if v else None, max(v) if v else None, bad) for (w, h), (n, v, bad) in acc.items()}
     got = {(r.ward_id, _naive(r.hour_start)): (r.readings, r.min_voltage, r.max_voltage, r.rejected_voltage) for r in energy.meter_voltage_quality(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_dlq_replay_matches_model(spark, odd_dir):
+    import json
+    import re
+
+    from civicstream.plans import quality as q
+
+    pattern = re.compile(r'"(lat|lon|speed_kmh|voltage|power_factor)"(\s*):(\s*)"\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*"')
+    want = {}
+    for feed in model.RAW:
+        for r in model.load_records(odd_dir, feed):
+            status, text, p = model.decode(r["msg_value"])
+            if status != "ok" or not model.errors(feed, p):
+                continue
+            fixed = pattern.sub(lambda m: f'"{m.group(1)}"{m.group(2)}:{m.group(3)}{m.group(4)}', text)
+            want[(feed, r["partition_no"], r["msg_offset"])] = not model.errors(feed, json.loads(fixed))
+    got = {(r.source_topic, r.partition_no, r.msg_offset): r.replayed for r in q.dlq_replay(spark, odd_dir).collect()}
+    assert got == want
