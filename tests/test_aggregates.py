@@ -243,3 +243,20 @@ def test_dlq_replay_matches_model(spark, odd_dir):
             want[(feed, r["partition_no"], r["msg_offset"])] = not model.errors(feed, json.loads(fixed))
     got = {(r.source_topic, r.partition_no, r.msg_offset): r.replayed for r in q.dlq_replay(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_incident_hotspots_rank_the_feed(spark, odd_dir):
+    from civicstream.plans import incidents
+
+    feed = incidents.incident_detection(spark, odd_dir).collect()
+    groups = collections.defaultdict(list)
+    for r in feed:
+        groups[(r.alert_type, r.location)].append(r.timestamp)
+    want = set()
+    for t in {a for a, _ in groups}:
+        locs = sorted(((len(v), loc) for (a, loc), v in groups.items() if a == t), key=lambda x: (-x[0], x[1]))
+        for rank, (n, loc) in enumerate(locs[:10], start=1):
+            ts = groups[(t, loc)]
+            want.add((t, rank, loc, n, min(ts), max(ts)))
+    got = {tuple(r) for r in incidents.incident_hotspots(spark, odd_dir).collect()}
+    assert got == want
