@@ -260,3 +260,19 @@ def test_incident_hotspots_rank_the_feed(spark, odd_dir):
             want.add((t, rank, loc, n, min(ts), max(ts)))
     got = {tuple(r) for r in incidents.incident_hotspots(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_route_bunching_summary(spark, odd_dir):
+    from civicstream.plans import incidents
+
+    names = {r.route_id: r.route_name for r in transit.route_schedule_lookup(spark, odd_dir).collect()}
+    pings = {(r["partition_no"], r["msg_offset"]): p for r, p in model.accepted_payloads(odd_dir, "bus_gps")}
+    acc = collections.defaultdict(lambda: [0, set()])
+    for (part, off, other) in model.bunching_alerts(odd_dir):
+        p = pings[(part, off)]
+        a = acc[(p["route_id"], dt.date(1970, 1, 1) + dt.timedelta(days=p["timestamp"] // 86400000))]
+        a[0] += 1
+        a[1].add(tuple(sorted((p["bus_id"], other))))
+    want = {(rt, names.get(rt, "UNKNOWN_ROUTE"), d, n, len(pairs)) for (rt, d), (n, pairs) in acc.items()}
+    got = {tuple(r) for r in incidents.route_bunching_summary(spark, odd_dir).collect()}
+    assert got == want
