@@ -276,3 +276,26 @@ def test_route_bunching_summary(spark, odd_dir):
     want = {(rt, names.get(rt, "UNKNOWN_ROUTE"), d, n, len(pairs)) for (rt, d), (n, pairs) in acc.items()}
     got = {tuple(r) for r in incidents.route_bunching_summary(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_dlq_device_counts(spark, odd_dir):
+    from civicstream.plans import quality as q
+
+    acc = collections.defaultdict(list)
+    cats = [(("null", "missing"), "AQI Value Null/Sensor Timeout"), (("latitude", "longitude"), "Geospatial Boundary Violation (GPS)"),
+            (("speed",), "Impossible Speed Telemetry (GPS)"), (("kwh", "negative"), "Negative Power Reading (Smart Meter)"),
+            (("voltage",), "Voltage Spike/Out of Bounds (Smart Meter)")]
+    for feed in model.RAW:
+        verdicts = model.verdicts(odd_dir, feed)
+        for r in model.load_records(odd_dir, feed):
+            reason = verdicts[(r["partition_no"], r["msg_offset"])]
+            if reason is None:
+                continue
+            _, _, p = model.decode(r["msg_value"])
+            device = next((p[k] for k in ("bus_id", "sensor_id", "meter_id") if p and isinstance(p.get(k), str) and p[k] != ""), "Unknown")
+            low = reason.lower()
+            cat = next((c for kws, c in cats if any(k in low for k in kws)), "Other Validation Error")
+            acc[(feed, device, cat)].append(_naive(r["broker_ts"]))
+    want = {k: (len(v), min(v), max(v)) for k, v in acc.items()}
+    got = {(r.source_topic, r.device_id, r.category): (r.rejected_records, _naive(r.first_broker_ts), _naive(r.last_broker_ts)) for r in q.dlq_device_counts(spark, odd_dir).collect()}
+    assert got == want
