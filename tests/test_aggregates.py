@@ -299,3 +299,24 @@ def test_dlq_device_counts(spark, odd_dir):
     want = {k: (len(v), min(v), max(v)) for k, v in acc.items()}
     got = {(r.source_topic, r.device_id, r.category): (r.rejected_records, _naive(r.first_broker_ts), _naive(r.last_broker_ts)) for r in q.dlq_device_counts(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_zone_incident_summary(spark, odd_dir):
+    from civicstream.plans import air as air_plans
+    from civicstream.plans import incidents
+
+    traffic_p = {(r["partition_no"], r["msg_offset"]): p for r, p in model.accepted_payloads(odd_dir, "traffic_signals")}
+    air_p = {(r["partition_no"], r["msg_offset"]): p for r, p in model.accepted_payloads(odd_dir, "air_quality")}
+    acc = collections.defaultdict(lambda: [0, 0, set()])
+    for k in model.gridlock_alerts(odd_dir):
+        p = traffic_p[k]
+        acc[(p["zone"], _ts(p["timestamp"] // 3600000 * 3600000))][0] += 1
+    for k in model.aqi_alerts(odd_dir):
+        p = air_p[k]
+        acc[(p["zone"], _ts(p["timestamp"] // 3600000 * 3600000))][1] += 1
+    for r in air_plans.health_advisories(spark, odd_dir).collect():
+        start = dt.datetime.strptime(r.window_start, "%Y-%m-%d %H:%M:%S")
+        acc[(r.zone, start.replace(minute=0, second=0))][2].add(r.window_start)
+    want = {(z, h, g, a, len(w)) for (z, h), (g, a, w) in acc.items()}
+    got = {(r.zone, _naive(r.hour_start), r.gridlock_alerts, r.aqi_alerts, r.advisory_windows) for r in incidents.zone_incident_summary(spark, odd_dir).collect()}
+    assert got == want
