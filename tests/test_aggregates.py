@@ -320,3 +320,18 @@ def test_zone_incident_summary(spark, odd_dir):
     want = {(z, h, g, a, len(w)) for (z, h), (g, a, w) in acc.items()}
     got = {(r.zone, _naive(r.hour_start), r.gridlock_alerts, r.aqi_alerts, r.advisory_windows) for r in incidents.zone_incident_summary(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_advisory_population_exposure(spark, odd_dir):
+    acc = collections.defaultdict(lambda: [set(), 0, None, None])
+    for r in air.health_advisories(spark, odd_dir).collect():
+        a = acc[r.window_start]
+        a[0].add(r.zone)
+        a[1] += 1
+        if r.population is not None:
+            a[2] = (a[2] or 0) + r.population
+        if r.number_schools is not None:
+            a[3] = (a[3] or 0) + r.number_schools
+    want = {(w, len(z), n, p, s) for w, (z, n, p, s) in acc.items()}
+    got = {tuple(r) for r in air.advisory_population_exposure(spark, odd_dir).collect()}
+    assert got == want
