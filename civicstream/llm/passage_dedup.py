@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstream.llm.arrow_text import slices, utf8
-from civicstream.llm.shared import materialise
+from civicstream.llm.shared import free_shuffles, materialise
 from civicstream.llm.suffixes import MOST_BYTES, common_prefixes, suffix_array
 from civicstream.sources.landed import read_table
 
@@ -228,6 +228,15 @@ def _without(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
     return b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True)), len(begin)
 
 
+def repeated_spans(keyed: DataFrame, least: int) -> DataFrame:
+    """``doc, tag, spans``: what earlier documents have of each document of ``keyed`` (``doc, tag, text``)."""
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // SHARD_TEXT
+    sent = keyed.select("doc", "tag", "text").mapInArrow(partial(_send, shards=shards, least=least), "shard int, n int, numbers binary, bytes binary")
+    spans = sent.groupBy("shard").applyInArrow(lambda table: _repeats(table, least), "doc long, tag long, span long")
+    return materialise(spans.groupBy("doc", "tag").agg(F.collect_list("span").alias("spans")), "spans")
+
+
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, with_text: bool = True) -> DataFrame:
     """Remove every byte covered by a string of ``least`` bytes that also begins in a document with a smaller doc_id.
 
@@ -239,11 +248,8 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, with_text: bool =
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     keyed = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"), F.hash("text").cast("long").alias("tag"), "doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_TEXT
-    sent = keyed.select("doc", "tag", "text").mapInArrow(partial(_send, shards=shards, least=least), "shard int, n int, numbers binary, bytes binary")
-    spans = sent.groupBy("shard").applyInArrow(lambda table: _repeats(table, least), "doc long, tag long, span long")
-    spans = materialise(spans.groupBy("doc", "tag").agg(F.collect_list("span").alias("spans")), "spans")
+    spans = repeated_spans(keyed, least)
+    free_shuffles(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -7,6 +7,7 @@ local one) gets a temporary folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -34,6 +35,16 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs that nothing refers to any more.
+
+    Spark does so when the driver collects its garbage, which may be long
+    after a large shuffle has served its purpose.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a URI or absolute path, and the path in it."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
