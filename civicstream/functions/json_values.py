@@ -49,6 +49,12 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value; the parser itself ignores what follows the first."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", JSON_OPTIONS)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def json_kind(value: Column) -> Column:
     """JSON kind of a variant field: int, float, string, bool, null (JSON null) or nested; SQL null when absent."""
     t = F.schema_of_variant(value)
@@ -163,8 +169,8 @@ def utc_hour_start(ms: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds ``ms``."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds ``ms``; null when outside Spark's timestamp range."""
+    return F.when(epoch_ms_to_timestamp(ms).isNotNull(), F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).try_cast("int")))
 
 
 def utc_text(ts: Column) -> Column:

@@ -63,7 +63,7 @@ def aqi_breaches(air: DataFrame, level: float = config.AQI_EMERGENCY_LEVEL) -> D
 def aqi_emergency(breaches: DataFrame, timer_ms: int = config.AQI_TIMER_MS) -> DataFrame:
     """Distinct breaches that some breach's timer emits: for each breach, the sensor's last breach within ``timer_ms``."""
     breaches = reuse(breaches)
-    picked = sequence.lookahead_window_max(
+    picked = sequence.last_within(
         breaches, ["sensor_id"], "timestamp", timer_ms, F.struct(*[F.col(c) for c in ORDER]), "_picked"
     )
     chosen = picked.select(F.col("_picked.partition_no").alias("partition_no"), F.col("_picked.msg_offset").alias("msg_offset")).distinct()

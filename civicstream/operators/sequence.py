@@ -86,16 +86,22 @@ def running_index(df: DataFrame, keys: list[str], order: list[str], bucket: str)
     return running_reset_scan(df, keys, order, bucket, F.lit(False)).drop("run", "run_id")
 
 
-def lookahead_window_max(df: DataFrame, keys: list[str], ts: str, horizon_ms: int, value: Column, out: str) -> DataFrame:
-    """For each row, the max of ``value`` over rows of the same key with ``ts`` in ``[ts, ts + horizon_ms]``.
-
-    Rows are bucketed by ``horizon_ms``; each bucket also sees a copy of the
-    next bucket's rows, which is all the range can reach. Partitions are thus
-    bounded by two buckets of one key rather than by the whole key.
+def last_within(df: DataFrame, keys: list[str], ts: str, horizon_ms: int, value: Column, out: str) -> DataFrame:
+    """For each row, the ``value`` of the key's last row with ``ts`` in ``[ts, ts + horizon_ms]``.
+
+    ``value`` must order rows as ``ts`` does (a struct that begins with it).
+    Each row becomes a probe at ``ts + horizon_ms`` that takes the largest value
+    so far, one running maximum for all probes. The probe lies in the bucket
+    after the row's own, so rows are copied there; a partition holds two
+    buckets of one key at most, and the work grows with its rows only.
     """
     b = F.floor(F.col(ts) / F.lit(horizon_ms)).cast("bigint")
-    # Each row lands in its own bucket and, as look-ahead, in the previous one.
-    copies = F.inline(F.array(F.struct(b.alias("_b"), F.lit(True).alias("_own")), F.struct((b - 1).alias("_b"), F.lit(False).alias("_own"))))
-    both = df.withColumn("_v", value).select("*", copies)
-    w = Window.partitionBy(*keys, "_b").orderBy(F.col(ts)).rangeBetween(0, horizon_ms)
-    return both.withColumn(out, F.max("_v").over(w)).filter("_own").drop("_b", "_v", "_own")
+    at = F.col(ts)
+    spots = F.array(
+        F.struct(b.alias("_b"), at.alias("_t"), F.lit(0).alias("_probe")),
+        F.struct((b + 1).alias("_b"), at.alias("_t"), F.lit(0).alias("_probe")),
+        F.struct((b + 1).alias("_b"), (at + horizon_ms).alias("_t"), F.lit(1).alias("_probe")),
+    )
+    w = Window.partitionBy(*keys, "_b").orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = df.withColumn("_v", value).select("*", F.inline(spots))
+    return placed.withColumn(out, F.max("_v").over(w)).filter("_probe = 1").drop("_b", "_t", "_probe", "_v")

@@ -32,6 +32,12 @@ def parsed_fields(feed: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys(config.FEED_FIELDS[feed] + config.DLQ_DEVICE_FIELDS))
 
 
+def _one_object(text: Column) -> Column:
+    """True when nothing follows the first JSON object; fields may repeat, as the last one counts."""
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<timestamp: string>>", jv.JSON_OPTIONS)
+    return F.coalesce(F.size(objects) == 1, F.lit(False))
+
+
 def decode_records(df: DataFrame, feed: str) -> DataFrame:
     """Add ``raw_text``, ``status``, ``is_object`` and the parsed ``payload`` struct to landed records.
 
@@ -51,14 +57,16 @@ def decode_records(df: DataFrame, feed: str) -> DataFrame:
         valid_utf8.alias("utf8_ok"),
         text.alias("raw_text"),
         F.when(valid_utf8, jv.parse_payload(text, parsed_fields(feed))).alias("payload"),
+        # Text after a closing brace is rare, so only such records are parsed a second time.
+        F.when(text.rlike(r"\}\s*\S"), _one_object(text)).otherwise(True).alias("nothing_after"),
     )
     out = df.select("*", F.inline(F.array(decoded)))
-    is_object = jv.is_json_object(F.col("payload"))
+    is_object = jv.is_json_object(F.col("payload")) & F.col("nothing_after")
     status = (
         F.when(F.col("msg_value").isNull(), F.lit(STATUS_TOMBSTONE))
         .when(~F.col("utf8_ok"), F.lit(STATUS_BAD_UTF8))
         .when(is_object, F.lit(STATUS_OK))
-        .when(F.from_json(F.col("raw_text"), "variant", jv.JSON_OPTIONS).isNotNull(), F.lit(STATUS_NOT_OBJECT))
+        .when(jv.is_one_value(F.col("raw_text")), F.lit(STATUS_NOT_OBJECT))
         .otherwise(F.lit(STATUS_BAD_JSON))
     )
     return out.withColumn("status", status).withColumn("is_object", F.col("status") == STATUS_OK)
@@ -238,8 +246,3 @@ def dlq_device_id(fields: tuple[str, ...] = config.DLQ_DEVICE_FIELDS) -> Column:
     """First of the device fields whose JSON value is a non-empty string, else ``Unknown``."""
     candidates = [F.nullif(jv.json_string(_field(n), _kind(n)), F.lit("")) for n in fields]
     return F.coalesce(*candidates, F.lit(config.DLQ_UNKNOWN_DEVICE))
-
-
-def with_event_time(df: DataFrame, ms_col: str = "timestamp", out: str = "event_time") -> DataFrame:
-    """Event time from an epoch-millisecond column."""
-    return df.withColumn(out, jv.epoch_ms_to_timestamp(F.col(ms_col)))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from civicstream import config
 
 LANDED_SCHEMA = "partition_no INT, msg_offset BIGINT, msg_key BINARY, msg_value BINARY, broker_ts TIMESTAMP"
+#: Records in a micro-batch of a live topic at most: a backlog takes more batches.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
 RECORD_KEY = ["partition_no", "msg_offset"]
 
 ROUTE_SCHEDULE_SCHEMA = "line_no BIGINT, route_id STRING, route_name STRING, terminal STRING, scheduled_arrival_time STRING"
@@ -72,14 +74,6 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return df.withColumn("source_topic", F.lit(feed))
 
 
-def read_feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed records of one feed as a stream of Parquet files arriving in ``path`` (a folder)."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).withColumn("source_topic", F.lit(feed))
-
-
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A live Kafka topic as a stream with the landed-table columns.
 
@@ -90,6 +84,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, s
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
         .load()
     )
     return df.select(

@@ -8,10 +8,13 @@ value columns, so jobs run unchanged on machines without a broker.
 from __future__ import annotations
 
 import os
+import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicstream.operators.materialize import reuse
+
 
 def to_message(df: DataFrame, value_cols: list[str], key_col: str | None = None, keep_nulls: bool = True) -> DataFrame:
     """``key``/``value`` message columns: the value is a JSON object of ``value_cols``."""
@@ -21,8 +24,12 @@ def to_message(df: DataFrame, value_cols: list[str], key_col: str | None = None,
     return df.select(key.alias("key"), value.alias("value"))
 
 
-def write_topic(messages: DataFrame, topic: str, bootstrap_servers: str | None = None, path: str | None = None, mode: str = "append") -> None:
-    """Publish ``key``/``value`` rows to a Kafka topic, or to JSON files under ``path`` when no broker is given."""
+def write_topic(messages: DataFrame, topic: str, bootstrap_servers: str | None = None, path: str | None = None, mode: str = "append", part: str | None = None) -> None:
+    """Publish ``key``/``value`` rows to a Kafka topic, or to JSON files under ``path`` when no broker is given.
+
+    ``part`` names a writer's own folder of the topic's files: with mode
+    ``overwrite`` a repeated run replaces its own messages and no others.
+    """
     if bootstrap_servers:
         (
             messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -37,22 +44,32 @@ def write_topic(messages: DataFrame, topic: str, bootstrap_servers: str | None =
         return
     if path is None:
         raise ValueError("write_topic needs bootstrap_servers or path")
-    messages.write.mode(mode).json(os.path.join(path, topic))
+    messages.write.mode(mode).json(os.path.join(path, topic, f"part={part}") if part else os.path.join(path, topic))
 
 
 def write_archive(df: DataFrame, path: str, partition_cols: list[str], batch_id: int | None = None) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite).
 
-    Re-running a micro-batch or a backfill therefore replaces its partitions
-    instead of appending duplicates; other partitions stay untouched.
+    Re-running a backfill therefore replaces its partitions instead of
+    appending duplicates; other partitions stay untouched.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+
+
+def merge_archive(df: DataFrame, path: str, partition_cols: list[str], key: list[str]) -> None:
+    """Add ``df`` to a partitioned archive; rows with the same ``key`` are replaced, all others stay.
+
+    Only the partitions that ``df`` has rows for are read and written again.
     """
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    hadoop_path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hadoop_path):
+        old = df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+        old = old.join(df.select(partition_cols).distinct(), partition_cols, "left_semi").join(df.select(key), key, "left_anti")
+        # Written elsewhere first: a table can't be read and overwritten at once.
+        df = reuse(df.unionByName(old.select(df.columns)))
+        df.count()
+    write_archive(df, path, partition_cols)
 
 
 def write_csv_report(df: DataFrame, path: str, header: list[str]) -> bool:
@@ -72,14 +89,11 @@ def write_json_lines(df: DataFrame, path: str) -> bool:
     return True
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for job state under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-    return os.path.join(base, name)
+def console(df: DataFrame) -> None:
+    """Print every row as a JSON object to the job log, on the executors that hold the rows."""
 
+    def log(rows) -> None:
+        for row in rows:
+            print(row.line, file=sys.stderr)
 
-def console(df: DataFrame, n: int = 20) -> None:
-    """Print rows to the job log (the console sink of batch jobs)."""
-    df.show(n, truncate=False)
+    df.select(F.to_json(F.struct("*")).alias("line")).foreachPartition(log)

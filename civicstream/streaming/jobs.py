@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicstream import config
+from civicstream.functions import json_values as jv
 from civicstream.operators import dlq
 from civicstream.operators import validation as val
 from civicstream.plans import air, feeds, transit
@@ -24,32 +25,30 @@ from civicstream.streaming import common
 VERDICT_COLUMNS = ["partition_no", "msg_offset", "source_topic", "is_valid", "error_reason"]
 
 
-def validated_stream(raw: DataFrame, feed: str, extra: tuple = (), dedup_delay: str = "10 minutes") -> DataFrame:
+def validated_stream(raw: DataFrame, feed: str, extra: tuple = ()) -> DataFrame:
     """Decode, validate and de-duplicate a landed-record stream.
 
-    Copies of a record carry the same ``broker_ts``, so de-duplicating on
-    ``(partition, offset, broker_ts)`` under a ``broker_ts`` watermark keeps
-    state only for ``dedup_delay`` of arrivals.
+    Copies of a record are recognised however late they or the record arrive:
+    the state keeps every record's partition and offset, in RocksDB, and no
+    watermark discards a record that is behind the others.
     """
+    common.use_rocksdb(raw.sparkSession)
     decoded = feeds.decoded_feed(raw, feed)
     cols = ["msg_key", "raw_text", "is_object", ("device_id", val.dlq_device_id()), *extra]
-    out = feeds.project(decoded, feed, cols)
-    return out.withWatermark("broker_ts", dedup_delay).dropDuplicates([*landed.RECORD_KEY, "broker_ts"])
+    return feeds.project(decoded, feed, cols).dropDuplicates(landed.RECORD_KEY)
 
 
 def start_feed_validation(
     spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint: str, bootstrap_servers: str | None = None,
-    dedup_delay: str = "10 minutes",
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Validate the four landing topics continuously.
 
     Accepted records go to their clean topic (original key and JSON), rejects
     to one DLQ topic with the envelope; every record's verdict is also kept in
-    ``verdicts``. Copies of a record (overlapping exports of the landing zone)
-    are recognised while they arrive within ``dedup_delay`` of arrival time;
-    a live topic delivers no copies.
+    ``verdicts``.
     """
-    frames = [validated_stream(df, feed, dedup_delay=dedup_delay) for feed, df in sources.items()]
+    frames = [validated_stream(df, feed) for feed, df in sources.items()]
     stream = frames[0]
     for f in frames[1:]:
         stream = stream.unionByName(f)
@@ -76,12 +75,13 @@ def start_feed_validation(
             batch.unpersist()
 
     return (
-        stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
     )
 
 
 def start_bus_enrichment(
-    spark: SparkSession, bus_raw: DataFrame, lookup: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None
+    spark: SparkSession, bus_raw: DataFrame, lookup: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Enrich the accepted bus stream with the static route lookup (loaded once) and publish it keyed as its input."""
     lookup = lookup.persist()
@@ -101,11 +101,12 @@ def start_bus_enrichment(
         finally:
             batch.unpersist()
 
-    return enriched.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return enriched.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
 
 
 def start_health_advisories(
-    spark: SparkSession, air_raw: DataFrame, zones: DataFrame, out_root: str, checkpoint: str, watermark: str | None = None
+    spark: SparkSession, air_raw: DataFrame, zones: DataFrame, out_root: str, checkpoint: str, watermark: str | None = None,
+    bootstrap_servers: str | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Rolling zone AQI in update mode, joined to the static zone profile, advisories above 150 published keyed by zone.
 
@@ -113,7 +114,7 @@ def start_health_advisories(
     grows with the data's time span; advisories are never retracted.
     """
     readings = validated_stream(air_raw, config.AIR_QUALITY, ("zone", "aqi", "timestamp")).filter("is_valid")
-    readings = readings.filter(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_millis("timestamp"))
+    readings = readings.filter(F.col("timestamp").isNotNull()).withColumn("event_time", jv.epoch_ms_to_timestamp(F.col("timestamp"))).filter("event_time IS NOT NULL")
     if watermark:
         readings = readings.withWatermark("event_time", watermark)
     windows = air.rolling_aqi(readings)
@@ -121,11 +122,14 @@ def start_health_advisories(
     def publish(batch: DataFrame, batch_id: int) -> None:
         adv = air.advisories(batch, zones)
         common.write_batch(adv, out_root, "advisories", batch_id)
-        common.write_batch(air.advisory_messages(adv), out_root, "health_advisories_topic", batch_id, "json")
+        if bootstrap_servers:
+            sinks.write_topic(air.advisory_messages(adv), "health_advisories", bootstrap_servers)
+        else:
+            common.write_batch(air.advisory_messages(adv), out_root, "health_advisories_topic", batch_id, "json")
 
     return (
         windows.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        .trigger(**common.trigger(interval)).start()
     )
 
 
@@ -137,38 +141,36 @@ def latest_advisories(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_dlq_report_windowed(
-    spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint: str, period_sec: int = config.DLQ_COLLECTION_PERIOD_SEC
+    spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint: str, period_sec: int = config.DLQ_COLLECTION_PERIOD_SEC,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Error distribution per five-minute arrival period, each period emitted once when it closes.
+    """Count rejects by arrival period and category; ``closed_dlq_periods`` reports the closed periods.
 
-    The watermark is the latest arrival time itself, so a period closes as
-    soon as a later record arrives; copies are removed before counting.
+    Each micro-batch adds its own counts, so a reject counts in its period
+    however far its feed lags behind the others, and no period stays in memory.
     """
-    frames = [validated_stream(df, feed, dedup_delay="0 seconds") for feed, df in sources.items()]
+    frames = [validated_stream(df, feed) for feed, df in sources.items()]
     stream = frames[0]
     for f in frames[1:]:
         stream = stream.unionByName(f)
-    rejected = stream.filter(~F.col("is_valid")).withColumn("category", dlq.categorize(F.col("error_reason")))
-    counts = (
-        rejected.groupBy(F.window("broker_ts", f"{period_sec} seconds").alias("w"), "category")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("period_start"), "category", "count")
-    )
+    start = F.window("broker_ts", f"{period_sec} seconds")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        total = F.sum("count").over(Window.partitionBy("period_start"))
-        common.write_batch(batch.withColumn("percentage", F.col("count") * F.lit(100.0) / total), out_root, "dlq_report", batch_id)
+        category = F.when(~F.col("is_valid"), dlq.categorize(F.col("error_reason")))
+        counts = batch.groupBy(start.alias("w"), category.alias("category")).agg(F.count(F.lit(1)).alias("count"), F.max("broker_ts").alias("latest"))
+        common.write_batch(counts.select(F.col("w.start").alias("period_start"), F.col("w.end").alias("period_end"), "category", "count", "latest"), out_root, "dlq_counts", batch_id)
+
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
+
 
-    # A period closes once any feed has moved past it: this query follows the
-    # fastest feed's watermark. The policy is fixed when the query starts (and
-    # kept in its checkpoint), so the session setting is restored afterwards.
-    key = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "max")
-    try:
-        return counts.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(key, before)
+def closed_dlq_periods(spark: SparkSession, out_root: str) -> DataFrame:
+    """Error distribution of every period that ended by the latest arrival, each once: ``period_start, category, count, percentage``."""
+    counts = common.read_batches(spark, out_root, "dlq_counts")
+    latest = counts.agg(F.max("latest").alias("latest_arrival"))  # a single row
+    closed = counts.join(F.broadcast(latest), F.col("period_end") <= F.col("latest_arrival")).filter("category IS NOT NULL")
+    closed = closed.groupBy("period_start", "category").agg(F.sum("count").alias("count"))
+    total = F.sum("count").over(Window.partitionBy("period_start"))
+    return closed.withColumn("percentage", F.col("count") * F.lit(100.0) / total)
 
 
 def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None, log_rows: bool = False):
@@ -176,13 +178,7 @@ def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None, log_row
         batch = batch.persist()
         try:
             common.write_batch(batch, out_root, name, batch_id)
-            if log_rows:
-                sinks.console(batch.select("alert_type", "severity", "timestamp", "location", "message"))
-            msgs = batch.select(F.lit(None).cast("string").alias("key"), F.to_json(F.struct("alert_type", "severity", "timestamp", "location", "message")).alias("value"))
-            if bootstrap_servers:
-                sinks.write_topic(msgs, "incidents", bootstrap_servers)
-            else:
-                common.write_batch(msgs, out_root, f"{name}_incidents_topic", batch_id, "json")
+            common.publish_incidents(batch, out_root, name, batch_id, bootstrap_servers, log_rows)
         finally:
             batch.unpersist()
 
@@ -190,7 +186,8 @@ def _alert_sink(out_root: str, name: str, bootstrap_servers: str | None, log_row
 
 
 def start_gridlock(
-    spark: SparkSession, traffic_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False
+    spark: SparkSession, traffic_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Gridlock detection per junction in arrival order; alerts go to the incident stream (and the job log if asked)."""
     from civicstream.streaming import detectors
@@ -199,11 +196,12 @@ def start_gridlock(
     cycles = validated_stream(traffic_raw, config.TRAFFIC_SIGNALS, ("junction_id", "zone", "avg_wait_sec", "timestamp")).filter("is_valid")
     alerts = detectors.gridlock_stream(cycles)
     return alerts.writeStream.foreachBatch(_alert_sink(out_root, "gridlock", bootstrap_servers, log_rows)).option(
-        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        "checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
 
 
 def start_bunching(
-    spark: SparkSession, bus_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False
+    spark: SparkSession, bus_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Bus bunching detection per route in arrival order; alerts go to the incident stream (and the job log if asked)."""
     from civicstream.streaming import detectors
@@ -212,36 +210,50 @@ def start_bunching(
     pings = validated_stream(bus_raw, config.BUS_GPS, ("bus_id", "route_id", "lat", "lon", "timestamp")).filter("is_valid")
     alerts = detectors.bunching_stream(pings)
     return alerts.writeStream.foreachBatch(_alert_sink(out_root, "bunching", bootstrap_servers, log_rows)).option(
-        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        "checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
 
 
-def start_aqi_emergency(spark: SparkSession, air_raw: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+def start_aqi_emergency(
+    spark: SparkSession, air_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
     """AQI emergency timers over the accepted air stream (see ``watermarked.start_aqi_emergency``)."""
     from civicstream.streaming import watermarked
 
     readings = validated_stream(air_raw, config.AIR_QUALITY, ("sensor_id", "zone", "aqi_value", "aqi_text", "timestamp")).filter("is_valid")
-    return watermarked.start_aqi_emergency(spark, readings, out_root, checkpoint)
+    return watermarked.start_aqi_emergency(spark, readings, out_root, checkpoint, bootstrap_servers=bootstrap_servers, log_rows=log_rows, interval=interval)
 
 
-def start_ward_energy(spark: SparkSession, meter_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None) -> StreamingQuery:
+def start_ward_energy(
+    spark: SparkSession, meter_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, interval: str | None = None
+) -> StreamingQuery:
     """Ward summaries over the accepted meter stream (see ``watermarked.start_ward_energy``)."""
     from civicstream.streaming import watermarked
 
     cols = ("meter_id", "ward_id", "kwh_reading", "voltage", "power_factor", "timestamp")
-    readings = validated_stream(meter_raw, config.SMART_METERS, cols).filter("is_valid").filter(F.col("timestamp").isNotNull())
-    readings = readings.withColumn("event_time", F.timestamp_millis("timestamp"))
-    return watermarked.start_ward_energy(spark, readings, out_root, checkpoint, bootstrap_servers=bootstrap_servers)
+    readings = validated_stream(meter_raw, config.SMART_METERS, cols).filter("is_valid")
+    readings = readings.withColumn("event_time", jv.epoch_ms_to_timestamp(F.col("timestamp"))).filter("event_time IS NOT NULL")
+    return watermarked.start_ward_energy(spark, readings, out_root, checkpoint, bootstrap_servers=bootstrap_servers, interval=interval)
 
 
-def start_incidents(spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint_root: str) -> list[StreamingQuery]:
-    """The three detectors as three queries, each with its own checkpoint, progress and state, into one incident folder.
+def start_incidents(
+    spark: SparkSession, sources: dict[str, DataFrame], out_root: str, checkpoint_root: str, bootstrap_servers: str | None = None,
+    log_rows: bool = False, interval: str | None = None,
+) -> list[StreamingQuery]:
+    """The three detectors as three queries, each with its own checkpoint, progress and state, into one incident topic.
 
     Separate queries keep an idle feed from holding back the others.
     """
     import os
 
+    starts = {"gridlock": (start_gridlock, config.TRAFFIC_SIGNALS), "bunching": (start_bunching, config.BUS_GPS), "aqi": (start_aqi_emergency, config.AIR_QUALITY)}
     return [
-        start_gridlock(spark, sources[config.TRAFFIC_SIGNALS], out_root, os.path.join(checkpoint_root, "gridlock")),
-        start_bunching(spark, sources[config.BUS_GPS], out_root, os.path.join(checkpoint_root, "bunching")),
-        start_aqi_emergency(spark, sources[config.AIR_QUALITY], os.path.join(out_root, "aqi"), os.path.join(checkpoint_root, "aqi")),
+        start(spark, sources[feed], out_root, os.path.join(checkpoint_root, name), bootstrap_servers, log_rows, interval)
+        for name, (start, feed) in starts.items()
     ]
+
+
+def read_incidents(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every incident that the detectors published to files."""
+    values = spark.read.schema("value STRING").json(f"{out_root}/incidents/*/*")
+    return values.select(F.from_json("value", common.INCIDENT_SCHEMA).alias("v")).select("v.*")

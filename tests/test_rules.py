@@ -18,7 +18,7 @@ from civicstream.operators import validation as val
 from civicstream.plans import feeds, transit
 
 BASE_TS = dt.datetime(2026, 9, 14, tzinfo=dt.timezone.utc)
-BUS = {"bus_id": "BUS-1001", "route_id": "R101", "lat": 19.0, "lon": 72.9, "speed_kmh": 40.0, "timestamp": 1700000000000}
+BUS = {"bus_id": "BUS-700312", "route_id": "R7044", "lat": -33.25, "lon": 151.5, "speed_kmh": 27.5, "timestamp": 1789430400000}
 
 
 def landed_rows(spark, values, partition=0):
@@ -40,21 +40,21 @@ def test_bus_rules(spark):
     got = reasons(spark, config.BUS_GPS, [
         BUS,
         {k: v for k, v in BUS.items()},
-        {**BUS, "lat": 95.0},
-        {"route_id": "R101"},
+        {**BUS, "lat": -91.5},
+        {"route_id": "R7044"},
         {**BUS, "lat": None},
-        {**BUS, "lat": 95.0, "lon": 185.0, "speed_kmh": 150.0},
-        {**BUS, "lat": "19.0"},
+        {**BUS, "lat": -91.5, "lon": 200.25, "speed_kmh": 133.5},
+        {**BUS, "lat": "-33.25"},
         {**BUS, "speed_kmh": True},
         {**BUS, "bus_id": " "},
         {**BUS, "bus_id": ""},
     ])
     assert got[0] is None and got[1] is None
-    assert got[2] == "Latitude 95.0 out of bounds [-90.0, 90.0]"
+    assert got[2] == "Latitude -91.5 out of bounds [-90.0, 90.0]"
     assert "Missing bus_id" in got[3]
     assert got[4] == "Latitude None out of bounds [-90.0, 90.0]"
-    assert got[5] == "Latitude 95.0 out of bounds [-90.0, 90.0]; Longitude 185.0 out of bounds [-180.0, 180.0]; Speed 150.0 km/h is impossible"
-    assert got[6] == "Latitude 19.0 out of bounds [-90.0, 90.0]"
+    assert got[5] == "Latitude -91.5 out of bounds [-90.0, 90.0]; Longitude 200.25 out of bounds [-180.0, 180.0]; Speed 133.5 km/h is impossible"
+    assert got[6] == "Latitude -33.25 out of bounds [-90.0, 90.0]"
     assert got[7] is None
     assert got[8] is None
     assert got[9] == "Missing bus_id"
@@ -95,7 +95,7 @@ def test_malformed_values(spark):
 def test_categories(spark):
     df = spark.createDataFrame(
         [("Missing bus_id",), ("Latitude None out of bounds [-90.0, 90.0]",), ("avg_wait_sec cannot be negative",),
-         ("AQI reading 501 is out of range [0, 500]",), ("Speed 150.0 km/h is impossible",), ("Voltage 300.0 is out of bounds [180, 260]",)],
+         ("AQI reading 501 is out of range [0, 500]",), ("Speed 133.5 km/h is impossible",), ("Voltage 300.0 is out of bounds [180, 260]",)],
         "r string",
     )
     got = [r.c for r in df.select(dlq.categorize(F.col("r")).alias("c")).collect()]
@@ -106,9 +106,9 @@ def test_categories(spark):
 
 
 def test_distribution_percentages(spark):
-    cats = [("A",)] * 7 + [("B",)] * 6 + [("C",)] * 5
+    cats = [("A",)] * 9 + [("B",)] * 4 + [("C",)] * 2
     got = {r.category: round(r.percentage, 2) for r in dlq.error_distribution(spark.createDataFrame(cats, "category string")).collect()}
-    assert got == {"A": 38.89, "B": 33.33, "C": 27.78}
+    assert got == {"A": 60.0, "B": 26.67, "C": 13.33}
 
 
 def _traffic(spark, waits, junction="J1"):
@@ -175,9 +175,35 @@ def test_route_lookup_last_line_wins(spark):
 
 
 def test_envelope_keeps_fields(spark):
-    df = spark.range(1).select(dlq.envelope(F.lit('{"sensor_id": "AQ-1", "aqi": null}'), F.lit("Missing aqi"), F.lit("air_quality"), F.lit(12345)).alias("e"))
+    df = spark.range(1).select(dlq.envelope(F.lit('{"meter_id": "MTR-77", "voltage": "low"}'), F.lit("Missing ward_id"), F.lit("smart_meters"), F.lit(987654321)).alias("e"))
     e = df.first().e
-    assert (e.original_message, e.error_reason, e.timestamp_failed, e.source_topic) == ('{"sensor_id": "AQ-1", "aqi": null}', "Missing aqi", 12345, "air_quality")
+    assert (e.original_message, e.error_reason, e.timestamp_failed, e.source_topic) == ('{"meter_id": "MTR-77", "voltage": "low"}', "Missing ward_id", 987654321, "smart_meters")
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = json.dumps(BUS)
+    nested = json.dumps({**BUS, "note": {"a": "} x"}, "more": 1})
+    values = [good, f"{good} trailing", good + good, f"{good},{good}", nested, f" {good}\n", "42 1", "[] x", "[]"]
+    raw = landed_rows(spark, values).withColumn("source_topic", F.lit(config.BUS_GPS))
+    got = [r.status for r in val.decode_records(raw, config.BUS_GPS).orderBy("msg_offset").collect()]
+    assert got == ["ok", "bad_json", "bad_json", "bad_json", "ok", "ok", "bad_json", "bad_json", "not_object"]
+
+
+def test_repeated_fields_stop_nothing(spark):
+    text = json.dumps(BUS)[:-1] + ', "speed_kmh": 31.5, "bus_id": "BUS-700313"}'
+    df = spark.createDataFrame([(text, "Line", "End", "06:00", "SUCCESS")], "raw string, route_name string, terminal string, scheduled_arrival_time string, enrichment_status string")
+    merged = json.loads(df.select(transit.enriched_message_value(F.col("raw")).alias("v")).first().v)
+    assert (merged["speed_kmh"], merged["bus_id"], merged["route_name"]) == (31.5, "BUS-700313", "Line")
+    kept = df.select(F.to_json(F.struct(dlq.original_message(F.col("raw"), F.lit(True)).alias("m"))).alias("v")).first().v
+    assert json.loads(kept)["m"]["raw"] == text
+
+
+def test_dates_out_of_range_are_null(spark):
+    from civicstream.functions import json_values as jv
+
+    df = spark.createDataFrame([(1_789_430_400_000,), (1_789_430_400_000_000_000,), (None,)], "ms bigint")
+    got = [(r.d and str(r.d), r.t is not None) for r in df.select(jv.utc_date(F.col("ms")).alias("d"), jv.epoch_ms_to_timestamp(F.col("ms")).alias("t")).collect()]
+    assert got == [("2026-09-15", True), (None, False), (None, False)]
 
 
 def test_unused_feed_passes(spark):

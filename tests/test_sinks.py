@@ -21,11 +21,21 @@ def test_ward_publish_and_archive_are_idempotent(spark, small_dir, scratch_dir):
     assert back.select(*energy.SUMMARY_COLUMNS).exceptAll(summary).count() == 0
     assert back.filter(F.col("date") != F.to_date("window_start")).count() == 0
     msgs = spark.read.json(os.path.join(topics, "ward_energy_summary"))
-    assert msgs.count() == 2 * summary.count()
+    assert msgs.count() == summary.count()
     first = json.loads(msgs.first().value)
     assert set(first) == set(energy.SUMMARY_COLUMNS)
 
 
+def test_runs_over_parts_of_a_day_keep_all_windows(spark, small_dir, scratch_dir):
+    summary = energy.ward_energy_summary(spark, small_dir)
+    archive, topics = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "topics")
+    morning = F.hour("window_start") < 12
+    for part in (summary.filter(morning), summary.filter(~morning), summary.filter(morning)):
+        energy.publish_ward_summary(part, archive, topics)
+    back = spark.read.parquet(archive).select(*energy.SUMMARY_COLUMNS)
+    assert sorted(map(str, back.collect())) == sorted(map(str, summary.collect()))
+
+
 def test_backfill_replaces_only_its_range(spark, small_dir, scratch_dir):
     archive = os.path.join(scratch_dir, "archive")
     full = energy.with_archive_date(energy.ward_energy_summary(spark, small_dir))
