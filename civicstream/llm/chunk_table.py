@@ -2,14 +2,14 @@
 
 Where a tokenizer's pieces never cross certain boundaries, a text's ids are
 those of the chunks between them, in order. Texts repeat their words, so each
-distinct chunk is segmented once per task and its ids are joined back by position.
+distinct chunk is segmented once and its ids are joined back by position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Characters of distinct chunks that a task keeps before it starts a new table.
+#: Characters of distinct chunks that a worker keeps before it starts a new table.
 TABLE_CHARS = 6_000_000
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join(ids), np.int32), ",".join(decimal)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of this Python worker: its later tasks find the words of earlier ones."""
+    return PieceEncoder(model)
+
+
 def encode_documents(docs: DataFrame, model_path: str, with_texts: bool = True) -> DataFrame:
     """Every row's ``doc_id, n_tokens, ids_sha256, decoded_sha256`` and, if asked for, ``ids`` and ``decoded``.
 
@@ -76,7 +83,7 @@ def encode_documents(docs: DataFrame, model_path: str, with_texts: bool = True)
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = shared_encoder(model)
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in slices(batches):
             encoded = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]

@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,12 @@ class ByteEncoder:
         return np.frombuffer(b"".join(self._segment([first]) + self.words.look_up(words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> ByteEncoder:
+    """The encoder of this Python worker: its later tasks find the chunks of earlier ones."""
+    return ByteEncoder(definition)
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each."""
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
@@ -152,7 +159,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(definition)
+        encoder = shared_encoder(definition)
         bits = max(end_id, encoder.tokenizer.get_vocab_size() - 1).bit_length()
         writer, part = None, 0
         for batch in slices(batches):
