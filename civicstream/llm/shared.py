@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyarrow import fs
@@ -42,7 +43,9 @@ def free_shuffles(spark: SparkSession) -> None:
     after a large shuffle has served its purpose.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what Python held goes first, then the shuffles that only this kept alive
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
