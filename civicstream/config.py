@@ -101,3 +101,6 @@ MAX_PAST_SKEW_MS = 31_536_000_000
 # Consumer-lag sampling: report every Nth position of a group.
 LAG_SAMPLE_EVERY = {"alerts-priority": 100}
 LAG_SAMPLE_DEFAULT = 5
+
+# A longer pause between two alerts at one place, or two pings of one bus, separates episodes and duties.
+EPISODE_PAUSE_MS = 600_000

@@ -105,3 +105,29 @@ def last_within(df: DataFrame, keys: list[str], ts: str, horizon_ms: int, value:
     w = Window.partitionBy(*keys, "_b").orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = df.withColumn("_v", value).select("*", F.inline(spots))
     return placed.withColumn(out, F.max("_v").over(w)).filter("_probe = 1").drop("_b", "_t", "_probe", "_v")
+
+
+def episodes(df: DataFrame, keys: list[str], ts: str, pause_ms: int, *carried: str) -> DataFrame:
+    """Join a key's rows into episodes: ``keys``, ``carried``, ``start_ts``, ``end_ts`` and the number of ``rows``.
+
+    A row more than ``pause_ms`` after the one before it starts a new episode.
+    Rows within one stretch of ``pause_ms`` always belong together, so they are
+    aggregated first; the ordered pass sees one row per key and stretch, however
+    many records a busy key sends. ``carried`` columns take their smallest value.
+    Rows without a time are left out.
+    """
+    t, smallest = F.col(ts), [F.min(c).alias(c) for c in carried]
+    stretch = F.struct((t < 0).alias("before_epoch"), F.expr(f"`{ts}` div {max(pause_ms, 1)}").alias("n"))
+    joined = df.filter(t.isNotNull()).groupBy(*keys, stretch.alias("_stretch")).agg(
+        *smallest, F.min(t).alias("start_ts"), F.max(t).alias("end_ts"), F.count(F.lit(1)).alias("rows")
+    )
+    w = Window.partitionBy(*keys).orderBy("start_ts")
+    joined = joined.withColumn("_new", starts_anew(F.col("start_ts"), F.lag("end_ts").over(w), pause_ms).cast("int"))
+    return joined.withColumn("_episode", F.sum("_new").over(w)).groupBy(*keys, "_episode").agg(
+        *smallest, F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("rows").alias("rows")
+    ).drop("_episode")
+
+
+def starts_anew(ts: Column, previous: Column, pause_ms: int) -> Column:
+    """Whether a row comes more than ``pause_ms`` after the previous one, or is the first."""
+    return F.coalesce(F.try_subtract(ts, previous) > pause_ms, F.lit(True))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstream import config
+from civicstream.functions import geo
 from civicstream.functions import json_values as jv
 from civicstream.operators.joins import join_lookup
+from civicstream.operators.sequence import starts_anew
 from civicstream.plans import feeds
 from civicstream.plans.session import utc
 from civicstream.sources import landed
@@ -110,6 +112,30 @@ def bus_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bus_duties(pings: DataFrame, max_pause_ms: int = config.EPISODE_PAUSE_MS) -> DataFrame:
+    """Duties of each bus on a route: unbroken series of pings, with their length in time and space.
+
+    A ping more than ``max_pause_ms`` after the one before it begins a new
+    duty. Pings without a time are left out. The speed is null when a duty
+    begins and ends at the same time.
+    """
+    w = Window.partitionBy("bus_id", "route_id").orderBy("timestamp", "partition_no", "msg_offset")
+    step = geo.haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
+    pings = pings.filter("timestamp IS NOT NULL").withColumn("_new", starts_anew(F.col("timestamp"), F.lag("timestamp").over(w), max_pause_ms))
+    pings = pings.withColumn("_step", F.when(F.col("_new"), 0.0).otherwise(step)).withColumn("_duty", F.sum(F.col("_new").cast("int")).over(w))
+    duties = pings.groupBy("bus_id", "route_id", "route_name", "_duty").agg(
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("pings"),
+        F.coalesce(F.sum("_step"), F.lit(0.0)).alias("distance_m"),
+    )
+    speed = 3600 * F.col("distance_m") / F.nullif(F.col("end_ts") - F.col("start_ts"), F.lit(0))
+    return duties.drop("_duty").withColumn("travel_speed_kmh", speed)
+
+
+def bus_duty_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bus drove on each route: duties with duration, distance and travel speed."""
+    return bus_duties(bus_route_enrichment(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect) of the route lookup, used by the tests.
 ROUTE_SCHEDULE_LOOKUP_SQL = r"""
 WITH stripped AS (
