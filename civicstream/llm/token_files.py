@@ -53,15 +53,16 @@ class ByteEncoder:
         self.words, self.chunks = ChunkTable(self._segment_words), ChunkTable(self._segment)
 
     def _segment(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def _segment_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words after a space. One text of all words is split where its tokens begin with a space."""
         plain = [w for w in words if w]
-        ids = np.array(self.tokenizer.encode("".join([" " + w for w in plain]), add_special_tokens=False).ids, "<u4")
-        parts = iter(np.split(ids, np.flatnonzero(self.spaced[ids])[1:]))
+        data = self._segment(["".join([" " + w for w in plain])])[0]
+        starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")])).tolist()
+        parts = (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True))
         for word in words:
-            yield next(parts).tobytes() if word else self._segment([" "])[0]
+            yield next(parts) if word else self._segment([" "])[0]
 
     def encode(self, text: str) -> np.ndarray:
         if self.special.search(text):  # such a token changes how the space around it is split
