@@ -198,7 +198,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             columns = [reader.docs.column("doc_id").combine_chunks(), pa.array(starts + row["start"]), pa.array(ends - starts), pa.array(sums)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("name").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A given number of partitions stays: few small rows would else be put into one task.
+    return files.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
