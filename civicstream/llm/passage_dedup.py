@@ -6,6 +6,12 @@ in them. So neighbouring strings with one anchor travel together, as a stretch
 of text, to the shard of this anchor. A shard sorts the suffixes of the
 stretches whose anchor several documents share, and reads from common prefixes
 which strings are equal and where each occurs first.
+
+A passage that very many documents have would fill its shards. So stretches
+with the commonest anchors go another way: equal ones close to each other are
+merged, their strings are compared by hash in an aggregation, and a join brings
+the first document of each string back to the copies. No task has to hold all
+copies of anything.
 """
 
 from __future__ import annotations
@@ -30,6 +36,10 @@ LEAST_BYTES = 50
 ANCHOR_BYTES = 16
 #: Text for each shard; their number follows the size of the corpus.
 SHARD_TEXT = 12_000_000
+#: Text that the stretches of one anchor may have in a shard.
+COMMON_TEXT = 2_000_000
+#: Text from which common anchors are known at least, and share of a large corpus.
+SAMPLE_TEXT, SAMPLE_SHARE = 2_000_000, 0.01
 #: Text that a task cuts up before it sends the stretches on.
 SENT_TEXT = 8_000_000
 #: Strings whose removal a task works out at once.
@@ -73,8 +83,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.nda
     return start, np.minimum(rest, MOST_STRINGS), least_hash[start].astype(np.int64)
 
 
-def _send(batches: Iterator[pa.RecordBatch], shards: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of text by shard: compressed numbers (document, tag, place, strings, anchor) and bytes."""
+def _send(batches: Iterator[pa.RecordBatch], shards: int, least: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of text without a common anchor, by shard: compressed numbers (document, tag, place, strings, anchor) and bytes."""
     squeeze = zstandard.ZstdCompressor(level=6).compress
     held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
@@ -90,6 +100,9 @@ def _send(batches: Iterator[pa.RecordBatch], shards: int, least: int) -> Iterato
     for batch in slices(batches):
         data, offsets = utf8(batch.column("text"))
         start, count, anchor = stretches(data, offsets, least)
+        if len(common):
+            rare = ~np.isin(anchor, common)
+            start, count, anchor = start[rare], count[rare], anchor[rare]
         doc = np.searchsorted(offsets, start, "right") - 1
         shard = (anchor.astype(np.uint64) * MIX[0] >> np.uint64(33)).astype(np.int64) % shards
         order = np.argsort(shard, kind="stable")
@@ -228,16 +241,99 @@ def _without(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:
     return b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True)), len(begin)
 
 
-def repeated_spans(keyed: DataFrame, least: int) -> DataFrame:
+def common_anchors(keyed: DataFrame, size: int, least: int, common_text: int) -> np.ndarray:
+    """Anchors whose stretches have about ``common_text`` bytes or more, judged by a sample of the documents."""
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_TEXT / max(size, 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, count, anchor = stretches(*utf8(batch.column("text")), least)
+            anchors, which = np.unique(anchor, return_inverse=True)
+            sizes = np.bincount(which, count + least - 1, len(anchors)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(sizes)], ["anchor", "size"])
+
+    sizes = keyed.select("text").sample(share, seed=1).mapInArrow(run, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
+    return np.array([r.anchor for r in sizes.filter(F.col("size") >= common_text * share).collect()], np.int64)
+
+
+def _merge(batches: Iterator[pa.RecordBatch], least: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches with a common anchor, equal ones of a slice as one row with the places of all copies."""
+    for batch in slices(batches):
+        data, offsets = utf8(batch.column("text"))
+        start, count, anchor = stretches(data, offsets, least)
+        mine = np.isin(anchor, common)
+        start, length = start[mine], count[mine] + least - 1
+        if not len(start):
+            continue
+        row = np.searchsorted(offsets, start, "right") - 1
+        doc, tag = batch.column("doc").to_numpy()[row], batch.column("tag").to_numpy()[row]
+        hashes = _segment_hashes(gather(data, start, length), length)
+        order = np.lexsort((doc, hashes[1], hashes[0], length))
+        new = np.append(True, (np.diff(length[order]) != 0) | (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0))
+        group = np.append(np.flatnonzero(new), len(order))
+        one = order[group[:-1]]
+        ends = np.append(0, np.cumsum(length[one])).astype(np.int32)
+        text = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(gather(data, start[one], length[one]))])
+        copies = [pa.ListArray.from_arrays(pa.array(group, pa.int32()), pa.array(x[order])) for x in (doc, tag, start - offsets[row])]
+        yield pa.RecordBatch.from_arrays([text, pa.array(doc[one]), pa.array(doc[order[group[1:] - 1]]), *copies], ["text", "first", "last", "docs", "tags", "places"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Two 64-bit hashes of every string of the merged stretches, with its place and the stretch's first and last document."""
+    for batch in slices(batches):
+        data, offsets = utf8(batch.column("text"))
+        count = np.diff(offsets) - least + 1
+        of = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+        hashes = np.zeros((2, len(data) - least + 1), np.uint64)
+        bytes_ = data.astype(np.uint64) + np.uint64(1)
+        for i in range(least):
+            hashes += bytes_[i : i + hashes.shape[1]] * FACTORS[:, i : i + 1]
+        hashes = hashes[:, offsets[of] + place].view(np.int64)
+        columns = [batch.column(name).to_numpy()[of] for name in ("id", "first", "last")]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, place, *hashes)], ["id", "first", "last", "place", "a", "b"])
+
+
+def _copies_spans(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Spans ``doc, tag, span`` of every copy of the merged stretches, from the first document of their repeated strings."""
+    for batch in batches:
+        found = [np.zeros((3, 0), np.int64)]
+        copies, strings = batch.column("docs").offsets.to_numpy(), batch.column("strings").offsets.to_numpy()
+        docs, tags, places = (batch.column(name).values.to_numpy() for name in ("docs", "tags", "places"))
+        place, earliest = (batch.column("strings").values.field(i).to_numpy() for i in range(2))
+        for a, b, c, d in zip(copies, copies[1:], strings, strings[1:], strict=False):
+            gone = np.zeros((b - a, place[c:d].max() + 3), np.int8)
+            gone[:, place[c:d] + 1] = earliest[c:d] < docs[a:b, None]
+            edges = np.diff(gone, axis=1)
+            (copy, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            copy += a
+            found.append(np.stack([docs[copy], tags[copy], places[copy] + begin << 32 | places[copy] + end + least - 1]))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], ["doc", "tag", "span"])
+
+
+def common_spans(keyed: DataFrame, common: np.ndarray, least: int) -> DataFrame:
+    """Spans ``doc, tag, span`` of the strings with a common anchor that a smaller document has."""
+    merged = keyed.select("doc", "tag", "text").mapInArrow(partial(_merge, least=least, common=common), "text binary, first long, last long, docs array<long>, tags array<long>, places array<long>")
+    merged = materialise(merged.withColumn("id", F.monotonically_increasing_id()), "common")
+    strings = merged.select("id", "text", "first", "last").mapInArrow(partial(_strings, least=least), "id long, first long, last long, place long, a long, b long")
+    repeated = strings.groupBy("a", "b").agg(F.min("first").alias("earliest"), F.max("last").alias("latest")).filter("earliest < latest").drop("latest")
+    found = strings.join(repeated, ["a", "b"]).filter("last > earliest").groupBy("id").agg(F.collect_list(F.struct("place", "earliest")).alias("strings"))
+    return merged.join(found, "id").select("docs", "tags", "places", "strings").mapInArrow(partial(_copies_spans, least=least), "doc long, tag long, span long")
+
+
+def repeated_spans(keyed: DataFrame, least: int, common_text: int = COMMON_TEXT) -> DataFrame:
     """``doc, tag, spans``: what earlier documents have of each document of ``keyed`` (``doc, tag, text``)."""
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_TEXT
-    sent = keyed.select("doc", "tag", "text").mapInArrow(partial(_send, shards=shards, least=least), "shard int, n int, numbers binary, bytes binary")
+    common = common_anchors(keyed, size, least, common_text)
+    sent = keyed.select("doc", "tag", "text").mapInArrow(partial(_send, shards=shards, least=least, common=common), "shard int, n int, numbers binary, bytes binary")
     spans = sent.groupBy("shard").applyInArrow(lambda table: _repeats(table, least), "doc long, tag long, span long")
+    if len(common):
+        spans = spans.unionByName(common_spans(keyed, common, least))
     return materialise(spans.groupBy("doc", "tag").agg(F.collect_list("span").alias("spans")), "spans")
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, with_text: bool = True, common_text: int = COMMON_TEXT) -> DataFrame:
     """Remove every byte covered by a string of ``least`` bytes that also begins in a document with a smaller doc_id.
 
     Returns one row per row of ``docs``: ``doc_id, n_bytes, n_removed, n_spans,
@@ -248,7 +344,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, with_text: bool =
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     keyed = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"), F.hash("text").cast("long").alias("tag"), "doc_id", "text")
-    spans = repeated_spans(keyed, least)
+    spans = repeated_spans(keyed, least, common_text)
     free_shuffles(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

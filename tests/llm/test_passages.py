@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -61,6 +62,28 @@ def test_removes_what_a_plain_search_finds(spark):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in found.collect())
 
 
+@pytest.mark.parametrize("common_text", [1, 3_000])
+def test_common_passages_are_removed_without_their_shards(spark, common_text):
+    docs = made_up_documents()
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    found = passage_dedup.remove_repeats(table, common_text=common_text)
+    assert sorted(map(tuple, found.drop("kept").collect()), key=str) == removed(docs, 50)
+
+
+def test_shards_do_not_grow_with_the_copies_of_a_passage(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(9))
+    passage = " ".join(word() for _ in range(30))
+    docs = [(i, 0, f"{word()} {passage} {word()}") for i in range(600)]
+    keyed = spark.createDataFrame(docs, "doc long, tag long, text string")
+    common = passage_dedup.common_anchors(keyed, 200_000, 50, 5_000)
+    sent = keyed.mapInArrow(partial(passage_dedup._send, shards=1, least=50, common=common), "shard int, n int, numbers binary, bytes binary")
+    _, _, _, count, anchor = np.concatenate([passage_dedup._unpack(r.numbers, r.n) for r in sent.collect()], 1)
+    assert np.bincount(np.unique(anchor, return_inverse=True)[1], count + 49).max() < 5_000
+    spans = passage_dedup.repeated_spans(keyed, 50, 5_000).collect()
+    assert sorted(r.doc for r in spans) == list(range(1, 600))
+
+
 def test_pieces_of_one_anchor_are_merged():
     docs = [(i, t) for i, t in made_up_documents()[:60]]
     least = 50
