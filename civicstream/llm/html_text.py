@@ -24,6 +24,8 @@ CONTAINERS = set("html body main article section div td table ul ol dl blockquot
 LEFT_OUT = set("nav header footer aside form dialog button select menu head noscript template svg iframe object canvas".split())
 #: Words in a class, id or role that mark what isn't main text either.
 MARKED_OUT = set("nav navigation navbar menu header footer sidebar aside complementary ad ads advert adverts advertisement sponsor sponsored promo promotion banner notice cookie cookies consent gdpr newsletter subscribe signup login popup modal overlay alert comment comments disqus discussion replies respond share sharing social related recommended breadcrumb breadcrumbs pagination pager search".split())
+#: Those of them that mark what readers wrote, which may be longer than the main text.
+READERS = set("comment comments disqus discussion replies respond".split())
 #: Elements inside a line; all others end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: A comment, an element whose content isn't markup, or a tag. Comments and such elements may be cut off by the end of the page.
@@ -32,6 +34,10 @@ TAG = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+#: A marked container with more than this share of a page's text outside links isn't boilerplate: it wraps the main text.
+WRAPS = 0.5
+#: The same for readers' text and on pages with an article or a main part.
+SURELY_WRAPS = 0.9
 #: A path wins a place if it has this share of its host's votes.
 LEAST_SHARE = 0.1
 
@@ -40,7 +46,8 @@ class Page:
     """The containers of a page in order, with their paths and texts."""
 
     def __init__(self, html: str):
-        self.tags, self.paths, self.parents, self.out = ["html"], ["html"], [-1], [False]
+        self.tags, self.paths, self.parents = ["html"], ["html"], [-1]
+        self.left_out, self.marks = [False], [set()]  # by element, the parents' included; words that mark the container itself
         self.texts: list[tuple[int, str, bool]] = []  # container, text, inside a link
         stack, linked, at = [("html", 0)], False, 0
         for m in TAG.finditer(html):
@@ -67,18 +74,47 @@ class Page:
                     stack.pop()
                 self._open(stack, tag, m[4])
         self.texts.append((stack[-1][1], unescape(html[at:]), linked))
+        self.out = self._left_out()
 
     def _open(self, stack: list[tuple[str, int]], tag: str, attributes: str) -> None:
         names = {k.lower(): v.strip("\"'") for k, v in NAMES.findall(attributes)} if attributes else {}
         words = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join(names.values())).lower()))
         parent = stack[-1][1]
-        out = self.out[parent] or tag in LEFT_OUT or tag not in ("body", "main", "article") and not words.isdisjoint(MARKED_OUT)
         kind = re.sub(r"\d+", "0", (names.get("class") or "").split(" ")[0].lower())
         stack.append((tag, len(self.tags)))
         self.tags.append(tag)
         self.paths.append(f"{self.paths[parent]}>{tag}" + f".{kind}" * bool(kind))
         self.parents.append(parent)
-        self.out.append(out)
+        self.left_out.append(self.left_out[parent] or tag in LEFT_OUT)
+        self.marks.append(set() if tag in ("body", "main", "article") else words & MARKED_OUT)
+
+    def _left_out(self) -> list[bool]:
+        """Whether each container is left out: by its element or a mark, its own or a parent's.
+
+        Names such as "has-sidebar" also mark wrappers of the main text. So a
+        mark doesn't count around the longest article or main part, nor on a
+        container with most of the page's text.
+        """
+        if any(self.marks):
+            total, readers = [0] * len(self.tags), [False]
+            for i, text, linked in self.texts:
+                total[i] += 0 if linked or self.left_out[i] else len(text.strip())
+            for i in range(len(total) - 1, 0, -1):
+                total[self.parents[i]] += total[i]
+            for i in range(1, len(total)):
+                readers.append(readers[self.parents[i]] or not self.marks[i].isdisjoint(READERS))
+            parts = [i for i, tag in enumerate(self.tags) if tag in ("article", "main") and total[i]]
+            for i, marks in enumerate(self.marks):
+                if marks and total[i] > (SURELY_WRAPS if parts or marks & READERS else WRAPS) * total[0]:
+                    self.marks[i] = set()
+            i = max(parts, key=lambda i: (not readers[i], total[i]), default=0)
+            while i > 0:
+                self.marks[i] = set()
+                i = self.parents[i]
+        out = [False]
+        for i in range(1, len(self.tags)):
+            out.append(out[self.parents[i]] or self.left_out[i] or bool(self.marks[i]))
+        return out
 
     def best(self) -> int | None:
         """The container with most text of its own outside links; then the article, or else the parents that add little."""
