@@ -38,6 +38,8 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", r
 WRAPS = 0.5
 #: The same for readers' text and on pages with an article or a main part.
 SURELY_WRAPS = 0.9
+#: Share of the text outside links that the main text's container has at least on a page without an article or main part.
+NEARLY_ALL = 0.9
 #: A path wins a place if it has this share of its host's votes.
 LEAST_SHARE = 0.1
 
@@ -49,6 +51,7 @@ class Page:
         self.tags, self.paths, self.parents = ["html"], ["html"], [-1]
         self.left_out, self.marks = [False], [set()]  # by element, the parents' included; words that mark the container itself
         self.texts: list[tuple[int, str, bool]] = []  # container, text, inside a link
+        self.titles: list[int] = []  # containers of first-level headings
         stack, linked, at = [("html", 0)], False, 0
         for m in TAG.finditer(html):
             if m.start() > at:
@@ -62,6 +65,8 @@ class Page:
             elif tag not in INLINE:
                 self.texts.append((stack[-1][1], " ", False))
                 linked = False
+                if tag == "h1" and not m[2]:
+                    self.titles.append(stack[-1][1])
             if tag not in CONTAINERS and tag not in LEFT_OUT or tag == "html":
                 continue
             if m[2]:
@@ -117,23 +122,31 @@ class Page:
         return out
 
     def best(self) -> int | None:
-        """The container with most text of its own outside links; then the article, or else the parents that add little."""
+        """The article or main part around the container with most text of its own outside links.
+
+        Without one, the lowest container with nearly all such text and the
+        first-level headings, or its highest parent below the body.
+        """
         own = [0] * len(self.tags)
         for i, text, linked in self.texts:
             own[i] += 0 if linked or self.out[i] else len(text.strip())
         if not any(own):
             return None
-        best, total = max(range(len(own)), key=lambda i: (own[i], -i)), own[:]
-        for i in range(len(own) - 1, 0, -1):
-            total[self.parents[i]] += total[i]
-        above, i = [], best
+        i = max(range(len(own)), key=lambda i: (own[i], -i))
         while i > 0:
-            above.append(i)
-            i = self.parents[i]
-        for i in above:
             if self.tags[i] in ("article", "main"):
                 return i
-        while self.parents[best] > 0 and self.tags[self.parents[best]] != "body" and total[self.parents[best]] <= 1.25 * total[best]:
+            i = self.parents[i]
+        total, titles = own[:], [0] * len(own)
+        for i in self.titles:
+            titles[i] += not self.out[i]
+        all_titles = sum(titles)
+        for i in range(len(own) - 1, 0, -1):
+            total[self.parents[i]] += total[i]
+            titles[self.parents[i]] += titles[i]
+        # Parents come before what they hold, so the last one that holds enough is the lowest.
+        best = max(i for i in range(len(own)) if total[i] >= NEARLY_ALL * total[0] and titles[i] == all_titles or i == 0)
+        while self.parents[best] > 0 and self.tags[self.parents[best]] != "body":
             best = self.parents[best]
         return best
 
@@ -173,8 +186,9 @@ def winning_paths(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Every row's ``page_id, url, text, n_chars``.
 
-    A page is read with the first of its host's paths that gives text, or else
-    with its own best container. Pages without main text, null ones included,
+    A page is read with the path of its own best container if that is one of its
+    host's, or else with the first of these that gives text, or else with its
+    own best container. Pages without main text, null ones included,
     have an empty text. Pages without a host in their address count as one host.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
@@ -185,10 +199,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True):
                 page, text = Page(html or ""), ""
-                for path in paths or []:
+                best = page.best()
+                own = None if best is None else page.paths[best]
+                for path in sorted(paths or [], key=lambda path: path != own):
                     if text := page.text({i for i, p in enumerate(page.paths) if p == path}):
                         break
-                texts.append(text or page.text({page.best()}))
+                texts.append(text or page.text({best}))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return pages.join(winning_paths(pages), "host", "left").select("page_id", "url", "html", "paths").mapInArrow(run, "page_id long, url string, text string, n_chars long")
