@@ -6,10 +6,15 @@ exact hits of pieces are the only places to look at. A hit is then checked
 with Myers' bit-parallel edit distance on twice as many pieces each time (two
 pieces allow one error, four allow three, ...) up to the whole item, which
 ends most chance hits after a few characters.
+
+With edits, short items would match ordinary prose. They are looked for as
+they are, between word boundaries.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,7 +26,10 @@ from civicstream.llm.arrow_text import slices
 from civicstream.sources.landed import read_table
 
 ERROR_SHARE = 0.1
-MIN_WORDS = 5
+#: An item with so many words or characters may differ by edits. Some scripts have no spaces, so words alone don't tell.
+MIN_WORDS, MIN_CHARS = 5, 20
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 #: Characters of benchmark items sent to the tasks at once; more items take more passes.
 PASS_CHARS = 1_000_000
 
@@ -31,6 +39,11 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def is_boundary(text: str, at: int) -> bool:
+    """Whether a word may begin or end before the character ``at``; in scripts without spaces it may anywhere."""
+    return not 0 < at < len(text) or not all((c.isalnum() or unicodedata.category(c)[0] == "M") and not UNSPACED.match(c) for c in text[at - 1 : at + 1])
+
+
 def edit_distance(peq: dict[str, int], length: int, text: str, most: int) -> tuple[int, int]:
     """Fewest edits between a pattern and any part of ``text``, and where that part ends.
 
@@ -61,9 +74,10 @@ def edit_distance(peq: dict[str, int], length: int, text: str, most: int) -> tup
 class Item:
     """A benchmark item in pieces, with what is needed to check a hit of each."""
 
-    def __init__(self, item_id: int, text: str, error_share: float):
+    def __init__(self, item_id: int, text: str, error_share: float, min_words: int = MIN_WORDS):
         self.item_id, self.text = item_id, text
-        self.budget = int(error_share * len(text))
+        self.is_short = text.count(" ") + 1 < min_words and len(text) < MIN_CHARS
+        self.budget = 0 if self.is_short else int(error_share * len(text))
         n = self.budget + 1
         self.bounds = [len(text) * i // n for i in range(n + 1)]
         self.masks: dict[tuple[int, int], dict[str, int]] = {}
@@ -82,6 +96,9 @@ class Item:
 
     def check(self, piece: int, text: str, at: int) -> tuple[int, int, int] | None:
         """Edits, begin and end of the item around a piece found at ``at``; None if there are too many."""
+        if self.is_short:
+            end = at + len(self.text)
+            return (0, at, end) if is_boundary(text, at) and is_boundary(text, end) else None
         for a, b in self._levels(piece):
             if (a, b) not in self.masks:
                 masks: dict[str, int] = {}
@@ -101,9 +118,9 @@ def _passes(benchmark: DataFrame, min_words: int, error_share: float) -> Iterato
     held, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("item_id IS NOT NULL").distinct().toLocalIterator():
         text = normalise(row.text)
-        if text.count(" ") + 1 < min_words or not text:
+        if not text:
             continue
-        held.append(Item(row.item_id, text, error_share))
+        held.append(Item(row.item_id, text, error_share, min_words))
         size += len(text)
         if size >= PASS_CHARS:
             yield held
@@ -130,9 +147,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
     """Each document and benchmark item that it holds: ``doc_id, item_id, edits, position``.
 
     Compares lower-case texts with single spaces; ``position`` counts their
-    characters. Items of fewer than ``min_words`` words, null items and items
-    without an id aren't looked for: they would match ordinary prose. Rows that
-    repeat a document repeat its matches. An empty benchmark matches nothing.
+    characters. Items of fewer than ``min_words`` words and ``MIN_CHARS``
+    characters must occur unchanged and as whole words. Empty items and items
+    without an id aren't looked for. Rows that repeat a document repeat its
+    matches. An empty benchmark matches nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, edits int, position long"
