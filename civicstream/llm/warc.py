@@ -170,7 +170,8 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.select("name").repartition("name").mapInArrow(run, columns + ", payload binary" * with_payload)
+    # A given number of partitions stays: few small rows would else be put into one task.
+    return archives.select("name").repartition(max(1, archives.count())).mapInArrow(run, columns + ", payload binary" * with_payload)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
