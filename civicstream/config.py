@@ -22,6 +22,9 @@ RAW_TABLE = {
     SMART_METERS: "smart_meter_raw",
 }
 
+# Landed table of the devices that report through gateways; records are those of the feed.
+GATEWAY_TABLE = {SMART_METERS: "meter_gateway_raw", AIR_QUALITY: "air_gateway_raw"}
+
 # JSON fields each feed's devices send.
 FEED_FIELDS = {
     AIR_QUALITY: ("sensor_id", "zone", "pm25", "pm10", "no2", "aqi", "timestamp"),
@@ -102,5 +105,13 @@ MAX_PAST_SKEW_MS = 31_536_000_000
 LAG_SAMPLE_EVERY = {"alerts-priority": 100}
 LAG_SAMPLE_DEFAULT = 5
 
+# A meter can't use more than this in an hour; a steeper rise of its register is a fault.
+MAX_KWH_PER_HOUR = 50.0
+# A sensor whose reported AQI is further off its pollutant levels than this, in percent, needs calibration.
+MAX_AQI_DRIFT_PCT = 5.0
+
+# A bus this close to its route's terminal has arrived there.
+TERMINAL_RADIUS_M = 200.0
+
 # A longer pause between two alerts at one place, or two pings of one bus, separates episodes and duties.
 EPISODE_PAUSE_MS = 600_000

@@ -86,6 +86,18 @@ def running_index(df: DataFrame, keys: list[str], order: list[str], bucket: str)
     return running_reset_scan(df, keys, order, bucket, F.lit(False)).drop("run", "run_id")
 
 
+def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: str, value: Column, out: str) -> DataFrame:
+    """Per key, in ``order``, the ``value`` of the row before, or null for the first; ``value`` itself is never null.
+
+    The first row of a bucket takes it from the key's last bucket that has rows.
+    """
+    df = df.withColumn("_value", value)
+    last = df.groupBy(*keys, bucket).agg(F.max_by("_value", F.struct(*order)).alias("_last"))
+    carried = last.select(*keys, bucket, F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carried"))
+    before = F.lag("_value").over(Window.partitionBy(*keys, bucket).orderBy(*order))
+    return df.withColumn("_near", before).join(carried, [*keys, bucket]).withColumn(out, F.coalesce("_near", "_carried")).drop("_value", "_near", "_carried")
+
+
 def last_within(df: DataFrame, keys: list[str], ts: str, horizon_ms: int, value: Column, out: str) -> DataFrame:
     """For each row, the ``value`` of the key's last row with ``ts`` in ``[ts, ts + horizon_ms]``.
 

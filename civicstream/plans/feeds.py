@@ -46,6 +46,7 @@ def records(
     columns: Iterable[str | tuple[str, Column]] = (),
     valid_only: bool = False,
     where: Column | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Distinct records of a landed feed with their verdict and the requested typed columns.
 
@@ -53,7 +54,7 @@ def records(
     ``(name, Column)`` pairs over the decoded record; ``where`` keeps only
     records matching a condition on the decoded record.
     """
-    decoded = decoded_feed(landed.read_feed(spark, data_dir, feed), feed)
+    decoded = decoded_feed(landed.read_feed(spark, data_dir, feed, table), feed)
     if valid_only:
         # The verdict is a function of the record, so filtering before
         # removing copies is exact and keeps rejects out of the shuffle.
@@ -68,6 +69,12 @@ def accepted(spark: SparkSession, data_dir: str, feed: str, columns: Iterable[st
     return records(spark, data_dir, feed, columns, valid_only=True)
 
 
+def accepted_with_gateway(spark: SparkSession, data_dir: str, feed: str, columns: Iterable[str | tuple[str, Column]] = ()) -> DataFrame:
+    """Accepted records of a feed's own table and of its gateway's, which number their records separately."""
+    own = accepted(spark, data_dir, feed, columns)
+    return own.unionByName(records(spark, data_dir, feed, columns, valid_only=True, table=config.GATEWAY_TABLE[feed]))
+
+
 def all_feeds(spark: SparkSession, data_dir: str, columns_by_feed=None, where: Column | None = None) -> DataFrame:
     """Distinct records of the four feeds with their verdict, unioned by name."""
     frames = []

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from civicstream import config
 from civicstream.functions import geo
 from civicstream.functions import json_values as jv
+from civicstream.operators import detectors, sequence
 from civicstream.operators.joins import join_lookup
+from civicstream.operators.materialize import reuse
 from civicstream.operators.sequence import starts_anew
 from civicstream.plans import feeds
 from civicstream.plans.session import utc
@@ -136,6 +138,50 @@ def bus_duty_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus_duties(bus_route_enrichment(spark, data_dir))
 
 
+def terminal_lookup(positions: DataFrame) -> DataFrame:
+    """``route_id, terminal_lat, terminal_lon`` from each route's latest survey; routes without a position there are left out."""
+    latest = positions.groupBy("route_id").agg(F.max_by(F.struct("lat", "lon"), "survey_no").alias("p"))
+    return latest.select("route_id", F.col("p.lat").alias("terminal_lat"), F.col("p.lon").alias("terminal_lon")).filter("terminal_lat IS NOT NULL AND terminal_lon IS NOT NULL")
+
+
+def terminal_arrivals(pings: DataFrame, terminals: DataFrame, bucket_ms: int, radius_m: float = config.TERMINAL_RADIUS_M, max_pause_ms: int = config.EPISODE_PAUSE_MS) -> DataFrame:
+    """The pings with which buses arrive at their route's terminal: ``route_id, bus_id, timestamp, partition_no, msg_offset``.
+
+    A bus that stands there sends more pings from nearby. Those within
+    ``max_pause_ms`` of the ping before aren't new arrivals.
+    """
+    near = geo.haversine_m(F.col("lat"), F.col("lon"), F.col("terminal_lat"), F.col("terminal_lon")) < radius_m
+    p = join_lookup(pings.filter("timestamp IS NOT NULL"), terminals, "route_id", "inner").withColumn("near", F.coalesce(near, F.lit(False)))
+    p = reuse(p.select("route_id", "bus_id", *detectors.ORDER, "near", sequence.bucket_of(F.col("timestamp"), bucket_ms).alias("_bucket")))
+    p = sequence.previous_row(p, ["route_id", "bus_id"], detectors.ORDER, "_bucket", F.struct("timestamp", "near"), "before")
+    stays = F.coalesce(F.col("before.near") & (F.col("timestamp") - F.col("before.timestamp") <= max_pause_ms), F.lit(False))
+    return p.filter(F.col("near") & ~stays).select("route_id", "bus_id", *detectors.ORDER)
+
+
+def arrival_gaps(arrivals: DataFrame, bucket_ms: int) -> DataFrame:
+    """``route_id, timestamp, gap_sec`` of each arrival that follows another one at the same terminal on the same UTC date."""
+    a = reuse(arrivals.withColumn("_bucket", sequence.bucket_of(F.col("timestamp"), bucket_ms)))
+    a = sequence.previous_row(a, ["route_id"], detectors.ORDER, "_bucket", F.struct("timestamp"), "before")
+    same_day = jv.utc_date(F.col("timestamp")) == jv.utc_date(F.col("before.timestamp"))
+    return a.filter(same_day).select("route_id", "timestamp", ((F.col("timestamp") - F.col("before.timestamp")) / 1000).alias("gap_sec"))
+
+
+def route_headway_report(spark: SparkSession, data_dir: str, bucket_ms: int | None = None) -> DataFrame:
+    """How evenly buses reach each route's terminal, per hour, next to the route's bunching alerts."""
+    utc(spark)
+    bucket_ms = bucket_ms or sequence.suggest_bucket_ms(spark, data_dir, config.RAW_TABLE[config.BUS_GPS])
+    pings = reuse(bus_pings(spark, data_dir).select("route_id", "bus_id", "lat", "lon", *detectors.ORDER))
+    gaps = arrival_gaps(terminal_arrivals(pings, terminal_lookup(landed.read_terminal_positions(spark, data_dir)), bucket_ms), bucket_ms)
+    bunched = detectors.bunching_alerts(detectors.pair_observations(pings)).select("route_id", "timestamp", F.lit(1).alias("alert"))
+    both = gaps.unionByName(bunched, allowMissingColumns=True)
+    hourly = both.groupBy("route_id", jv.utc_hour_start(F.col("timestamp")).alias("hour_start")).agg(
+        F.count("gap_sec").alias("gaps"), F.min("gap_sec").alias("min_gap_sec"), F.avg("gap_sec").alias("avg_gap_sec"),
+        F.max("gap_sec").alias("max_gap_sec"), F.stddev_pop("gap_sec").alias("stddev_gap_sec"), F.count("alert").alias("bunching_alerts"),
+    )
+    named = enrich(hourly, route_schedule_lookup(spark, data_dir))
+    return named.select("route_id", "route_name", *hourly.columns[1:])
+
+
 # Expected-result SQL (DuckDB dialect) of the route lookup, used by the tests.
 ROUTE_SCHEDULE_LOOKUP_SQL = r"""
 WITH stripped AS (

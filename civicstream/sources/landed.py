@@ -22,6 +22,7 @@ RECORD_KEY = ["partition_no", "msg_offset"]
 
 ROUTE_SCHEDULE_SCHEMA = "line_no BIGINT, route_id STRING, route_name STRING, terminal STRING, scheduled_arrival_time STRING"
 ZONE_PROFILE_SCHEMA = "zone STRING, zone_name STRING, population INT, number_schools INT"
+TERMINAL_POSITIONS_SCHEMA = "survey_no BIGINT, route_id STRING, lat DOUBLE, lon DOUBLE"
 CONSUMER_COMMITS_SCHEMA = "group_id STRING, topic STRING, partition_no INT, consumed_offset BIGINT, polled_at TIMESTAMP"
 
 
@@ -68,9 +69,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Raw landed records of one feed, tagged with ``source_topic``; copies are not yet removed."""
-    df = spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, config.RAW_TABLE[feed]))
+def read_feed(spark: SparkSession, data_dir: str, feed: str, table: str | None = None) -> DataFrame:
+    """Raw landed records of one feed, tagged with ``source_topic``; copies are not yet removed.
+
+    ``table`` names another table with records of the same form, such as a gateway's.
+    """
+    df = spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, table or config.RAW_TABLE[feed]))
     return df.withColumn("source_topic", F.lit(feed))
 
 
@@ -123,6 +127,11 @@ def read_route_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("line_no", F.monotonically_increasing_id() + 2)
 
 
+def read_terminal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveyed positions of the routes' terminals; the highest survey number is the latest."""
+    return spark.read.schema(TERMINAL_POSITIONS_SCHEMA).parquet(table_path(data_dir, "terminal_positions"))
+
+
 def read_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone profile table with its declared schema."""
     return spark.read.schema(ZONE_PROFILE_SCHEMA).parquet(table_path(data_dir, "zone_profile"))

@@ -15,9 +15,9 @@ import pyarrow.parquet as pq
 RAW = {"bus_gps": "bus_gps_raw", "traffic_signals": "traffic_signal_raw", "air_quality": "air_quality_raw", "smart_meters": "smart_meter_raw"}
 
 
-def load_records(data_dir: str, feed: str) -> list[dict]:
+def load_records(data_dir: str, feed: str, table: str | None = None) -> list[dict]:
     """Distinct landed records of a feed (first copy of each partition/offset)."""
-    t = pq.read_table(os.path.join(data_dir, RAW[feed] + ".parquet")).to_pylist()
+    t = pq.read_table(os.path.join(data_dir, (table or RAW[feed]) + ".parquet")).to_pylist()
     seen, out = set(), []
     for r in t:
         k = (r["partition_no"], r["msg_offset"])
@@ -149,10 +149,10 @@ def verdicts(data_dir: str, feed: str) -> dict:
     return out
 
 
-def accepted_payloads(data_dir: str, feed: str) -> list[tuple[dict, dict]]:
+def accepted_payloads(data_dir: str, feed: str, table: str | None = None) -> list[tuple[dict, dict]]:
     """(record, payload) for accepted records."""
     out = []
-    for r in load_records(data_dir, feed):
+    for r in load_records(data_dir, feed, table):
         status, _, p = decode(r["msg_value"])
         if status == "ok" and not errors(feed, p):
             out.append((r, p))
