@@ -242,6 +242,12 @@ def typed_columns(feed: str) -> dict[str, Column]:
     raise ValueError(f"unknown feed {feed!r}")
 
 
+def device_key(feed: str) -> Column:
+    """Key of a rejected record's message: its device's id if that is a non-empty string, else null."""
+    name = config.DEVICE_FIELD[feed]
+    return F.nullif(jv.json_string(_field(name), _kind(name)), F.lit(""))
+
+
 def dlq_device_id(fields: tuple[str, ...] = config.DLQ_DEVICE_FIELDS) -> Column:
     """First of the device fields whose JSON value is a non-empty string, else ``Unknown``."""
     candidates = [F.nullif(jv.json_string(_field(n), _kind(n)), F.lit("")) for n in fields]

@@ -7,6 +7,7 @@ value columns, so jobs run unchanged on machines without a broker.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import sys
 
@@ -24,6 +25,11 @@ def to_message(df: DataFrame, value_cols: list[str], key_col: str | None = None,
     return df.select(key.alias("key"), value.alias("value"))
 
 
+def run_name(source: str) -> str:
+    """A name for runs over one input, the same each time."""
+    return hashlib.sha256(source.encode()).hexdigest()[:16]
+
+
 def write_topic(messages: DataFrame, topic: str, bootstrap_servers: str | None = None, path: str | None = None, mode: str = "append", part: str | None = None) -> None:
     """Publish ``key``/``value`` rows to a Kafka topic, or to JSON files under ``path`` when no broker is given.
 

@@ -34,7 +34,7 @@ def validated_stream(raw: DataFrame, feed: str, extra: tuple = ()) -> DataFrame:
     """
     common.use_rocksdb(raw.sparkSession)
     decoded = feeds.decoded_feed(raw, feed)
-    cols = ["msg_key", "raw_text", "is_object", ("device_id", val.dlq_device_id()), *extra]
+    cols = ["msg_key", "raw_text", "is_object", ("device_id", val.device_key(feed)), *extra]
     return feeds.project(decoded, feed, cols).dropDuplicates(landed.RECORD_KEY)
 
 
@@ -60,9 +60,8 @@ def start_feed_validation(
             clean = batch.filter("is_valid").select(
                 "source_topic", F.col("msg_key").cast("string").alias("key"), F.col("raw_text").alias("value")
             )
-            env = dlq.envelope(
-            dlq.original_message(F.col("raw_text"), F.col("is_object")), F.col("error_reason"), F.col("source_topic"), F.unix_millis("broker_ts")
-        )
+            original = dlq.original_message(F.col("raw_text"), F.col("is_object"))
+            env = dlq.envelope(original, F.col("error_reason"), F.col("source_topic"), F.unix_millis("broker_ts"))
             dead = batch.filter(~F.col("is_valid")).select(F.col("device_id").alias("key"), F.to_json(env).alias("value"))
             if bootstrap_servers:
                 for feed in config.FEEDS:

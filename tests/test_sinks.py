@@ -87,3 +87,16 @@ def test_retained_tables(spark, odd_dir, scratch_dir):
     kept = spark.read.parquet(out).groupBy("source_topic").count().collect()
     live = {r.source_topic: r.live_records for r in operations.feed_retention(spark, odd_dir).collect()}
     assert {r.source_topic: r["count"] for r in kept} == {k: v for k, v in live.items() if v}
+
+
+def test_runs_replace_only_their_own_messages(spark, odd_dir, small_dir, scratch_dir):
+    summary = energy.ward_energy_summary(spark, small_dir)
+    wards = [r.ward_id for r in summary.select("ward_id").distinct().limit(2).collect()]
+    for ward in [*wards, wards[0]]:
+        energy.publish_ward_summary(summary.filter(F.col("ward_id") == ward), f"{scratch_dir}/archive", f"{scratch_dir}/topics")
+    assert spark.read.json(f"{scratch_dir}/topics/ward_energy_summary").count() == summary.filter(F.col("ward_id").isin(wards)).count()
+
+    written = {d: quality.route_feed(spark, d, "smart_meters", f"{scratch_dir}/feeds") for d in (odd_dir, small_dir)}
+    quality.route_feed(spark, odd_dir, "smart_meters", f"{scratch_dir}/feeds")
+    for topic, side in (("smart_meters", "accepted"), ("dlq", "rejected")):
+        assert spark.read.json(f"{scratch_dir}/feeds/{topic}").count() == sum(w[side] for w in written.values())
