@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Characters of distinct chunks that a worker keeps before it starts a new table.
-TABLE_CHARS = 6_000_000
+#: Characters of distinct chunks in a worker's table before it starts a new one. The one before is kept for as long.
+TABLE_CHARS = 4_500_000
 
 
 class ChunkTable:
     """Distinct chunks with what ``segment`` makes of them."""
 
     def __init__(self, segment: Callable[[list[str]], Iterable]):
-        self.segment, self.entries, self.chars = segment, {}, 0
+        self.segment, self.entries, self.older, self.chars = segment, {}, {}, 0
 
     def look_up(self, chunks: list[str]) -> list:
         """The entry of each chunk, by position."""
@@ -25,8 +25,10 @@ class ChunkTable:
             return list(map(self.entries.__getitem__, chunks))
         except KeyError:
             if self.chars > TABLE_CHARS:
-                self.entries, self.chars = {}, 0
-            new = [c for c in set(chunks) if c not in self.entries]
+                self.entries, self.older, self.chars = {}, self.entries, 0
+            missing = [c for c in set(chunks) if c not in self.entries]
+            new = [c for c in missing if c not in self.older]
+            self.entries.update((c, self.older[c]) for c in missing if c in self.older)  # common chunks stay
             self.entries.update(zip(new, self.segment(new), strict=True))
-            self.chars += sum(map(len, new))
+            self.chars += sum(map(len, missing))
             return list(map(self.entries.__getitem__, chunks))

@@ -50,7 +50,7 @@ class ByteEncoder:
         self.special = re.compile("|".join(added) or r"(?!)")
         spaced = [t for t, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self.spaced = np.array([t[:1] == SPACE_TOKEN for t in spaced])
-        self.words, self.chunks = ChunkTable(self._segment_words), ChunkTable(self._segment)
+        self.words, self.chunks = ChunkTable(self._segment_words), ChunkTable(self._segment)  # after a space; as they are
 
     def _segment(self, chunks: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
@@ -70,7 +70,7 @@ class ByteEncoder:
         if "  " in text:
             return np.frombuffer(b"".join(self.chunks.look_up(CHUNKS.findall(text))), "<u4")
         first, *words = text.split(" ")
-        return np.frombuffer(b"".join(self._segment([first]) + self.words.look_up(words)), "<u4")
+        return np.frombuffer(b"".join(self.chunks.look_up([first]) + self.words.look_up(words)), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -81,12 +81,18 @@ def shared_encoder(definition: str) -> ByteEncoder:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each."""
-    each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    each = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return each[:, : bits // 8].tobytes()
+    each = np.unpackbits(each, axis=1, bitorder="little")
     return np.packbits(each[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
     """The first ``n`` ids of packed ``data``."""
+    if bits % 8 == 0:
+        each = np.frombuffer(data, np.uint8, n * bits // 8).reshape(n, bits // 8)
+        return np.pad(each, ((0, 0), (0, 4 - bits // 8))).view("<u4").ravel()
     each = np.unpackbits(np.frombuffer(data, np.uint8), count=n * bits, bitorder="little").reshape(n, bits)
     return np.packbits(np.pad(each, ((0, 0), (0, 32 - bits))), axis=1, bitorder="little").view("<u4").ravel()
 
