@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,15 @@ BLOCK_STRINGS = 1_000_000
 MOST_STRINGS = 4_096
 NO_ID = np.iinfo(np.int64).max
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
-FACTORS = np.random.default_rng(3).integers(0, 2**63, (2, 4096), np.uint64) * 2 + 1
+
+
+@lru_cache(maxsize=8)
+def factors(n: int) -> np.ndarray:
+    """Two odd factors for each of ``n`` places in a string, the same for every ``n``."""
+    mixed = np.arange(1, n + 1, dtype=np.uint64) * MIX[:2, None]
+    for shift in (31, 29):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * MIX[2]
+    return mixed ^ mixed >> np.uint64(32) | np.uint64(1)
 
 
 def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -127,8 +135,8 @@ def _unpack(numbers: bytes, n: int) -> np.ndarray:
 def _segment_hashes(data: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Two 64-bit hashes of each stretch."""
     before = np.cumsum(length) - length
-    place = (np.arange(len(data)) - np.repeat(before, length)) & 4095
-    return np.stack([np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * f[place], before) for f in FACTORS])
+    place = np.arange(len(data)) - np.repeat(before, length)
+    return np.stack([np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * f[place], before) for f in factors(int(length.max(initial=0)))])
 
 
 def first_documents(text: np.ndarray, count: np.ndarray, doc: np.ndarray, anchor: np.ndarray, least: int, most_bytes: int = MOST_BYTES) -> np.ndarray:
@@ -288,7 +296,7 @@ def _strings(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         hashes = np.zeros((2, len(data) - least + 1), np.uint64)
         bytes_ = data.astype(np.uint64) + np.uint64(1)
         for i in range(least):
-            hashes += bytes_[i : i + hashes.shape[1]] * FACTORS[:, i : i + 1]
+            hashes += bytes_[i : i + hashes.shape[1]] * factors(least)[:, i : i + 1]
         hashes = hashes[:, offsets[of] + place].view(np.int64)
         columns = [batch.column(name).to_numpy()[of] for name in ("id", "first", "last")]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, place, *hashes)], ["id", "first", "last", "place", "a", "b"])

@@ -70,6 +70,19 @@ def test_common_passages_are_removed_without_their_shards(spark, common_text):
     assert sorted(map(tuple, found.drop("kept").collect()), key=str) == removed(docs, 50)
 
 
+@pytest.mark.parametrize("common_text", [1, passage_dedup.COMMON_TEXT])
+def test_long_runs_that_differ_in_one_place(spark, common_text):
+    rng = random.Random(6)
+    docs = [(1, "&" + "$" * 4144), (2, "$" * 4096 + "&" + "$" * 48)]
+    for i in range(3, 30):
+        run = ["$"] * rng.choice([4096, 4145, 8192, 8300])
+        for _ in range(rng.randint(0, 2)):
+            run[rng.randrange(len(run))] = "&"
+        docs.append((i, "".join(run)))
+    found = passage_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), common_text=common_text)
+    assert sorted(map(tuple, found.drop("kept").collect()), key=str) == removed(docs, 50)
+
+
 def test_shards_do_not_grow_with_the_copies_of_a_passage(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(9))
