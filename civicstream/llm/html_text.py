@@ -150,6 +150,13 @@ class Page:
             best = self.parents[best]
         return best
 
+    def on(self, path: str) -> set[int]:
+        """The containers on a path; of several articles only the longest, as the others are teasers."""
+        found = [i for i, p in enumerate(self.paths) if p == path]
+        if len(found) > 1 and self.tags[found[0]] in ("article", "main"):
+            found = [max(found, key=lambda i: len(self.text({i})))]
+        return set(found)
+
     def text(self, chosen: set[int]) -> str:
         """The text of the chosen containers and all in them but what is left out, white space taken as one space."""
         within = []
@@ -202,7 +209,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 best = page.best()
                 own = None if best is None else page.paths[best]
                 for path in sorted(paths or [], key=lambda path: path != own):
-                    if text := page.text({i for i, p in enumerate(page.paths) if p == path}):
+                    if text := page.text(page.on(path)):
                         break
                 texts.append(text or page.text({best}))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
