@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from civicstream.llm.shared import materialise
 from civicstream.sources.landed import read_table
 
-BLOCK_BYTES = 16_384
+#: Most documents have several blocks.
+BLOCK_BYTES = 1_024
 
 
 def _blocks(text: Column) -> Column:
