@@ -121,7 +121,7 @@ def python_float_text(d: Column) -> Column:
     positional = F.regexp_replace(F.regexp_replace(d.cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0")
     mantissa = F.regexp_replace(F.regexp_replace(s, "E.*$", ""), r"\.0$", "")
     exp = F.regexp_extract(s, "E(-?[0-9]+)$", 1).try_cast("int")
-    scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.format_string("%02d", F.abs(exp)))
     a = F.abs(d)
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
@@ -134,17 +134,20 @@ def python_float_text(d: Column) -> Column:
     )
 
 
-def python_text(value: Column, kind: Column, number: Column | None = None) -> Column:
+def python_text(value: Column, kind: Column, number: Column | None = None, written: Column | None = None) -> Column:
     """Render a JSON value as Python prints the decoded value in a message.
 
     Integers as written, other numbers in shortest round-trip form, ``None`` for
     null or absent, ``True``/``False``, strings unquoted. ``number`` may pass the
-    field's already-decoded double.
+    field's already-decoded double, and ``written`` its text: integers beyond 64
+    bits can be told from fractions only by it.
     """
+    written = F.lit(None).cast("string") if written is None else written
     num = number if number is not None else F.try_variant_get(value, "$", "double")
     return (
         F.when(kind.isNull() | (kind == NULL), F.lit("None"))
         .when(kind == INT, as_text(value))
+        .when((kind == FLOAT) & written.rlike("^-?[0-9]+$"), written)
         .when(kind == FLOAT, python_float_text(num))
         .when(kind == BOOL, F.when(F.try_variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(kind == STRING, as_text(value))

@@ -91,6 +91,12 @@ def _kind(name: str) -> Column:
     return F.col(f"k_{name}")
 
 
+def _as_sent(name: str, number: Column | None = None) -> Column:
+    """A field's value for a message. Only records that fail a check parse their text again for it."""
+    written = F.from_json(F.col("raw_text"), f"`{name}` STRING", jv.JSON_OPTIONS)[name]
+    return jv.python_text(_field(name), _kind(name), number, written)
+
+
 def _missing(name: str, label: str | None = None) -> Column:
     return F.when(jv.is_missing_id(_field(name)), F.lit(f"Missing {label or name}"))
 
@@ -104,7 +110,7 @@ def _out_of_range(name: str, lo: float, hi: float, template: str) -> Column:
     v = F.col(f"n_{name}")
     ok = F.coalesce(v.between(lo, hi), F.lit(False))
     left, right = template.split("{v}")
-    return F.when(~ok, F.concat(F.lit(left), jv.python_text(_field(name), _kind(name), v), F.lit(right)))
+    return F.when(~ok, F.concat(F.lit(left), _as_sent(name, v), F.lit(right)))
 
 
 def _air_checks() -> list[Column]:
@@ -119,7 +125,7 @@ def _air_checks() -> list[Column]:
             ~in_range,
             F.concat(
                 F.lit("AQI reading "),
-                jv.python_text(_field("aqi"), _kind("aqi")),
+                _as_sent("aqi"),
                 F.lit(f" is out of range [{config.MIN_AQI}, {config.MAX_AQI}]"),
             ),
         ),
@@ -146,7 +152,7 @@ def _meter_checks() -> list[Column]:
         F.when(kwh.isNull(), F.lit("kWh reading is missing")).when(
             kwh < 0,
             F.concat(
-                F.lit("kWh reading "), jv.python_text(_field("kwh_reading"), _kind("kwh_reading")), F.lit(" cannot be negative")
+                F.lit("kWh reading "), _as_sent("kwh_reading"), F.lit(" cannot be negative")
             ),
         ),
         _out_of_range("voltage", config.MIN_VOLTAGE, config.MAX_VOLTAGE, "Voltage {v} is out of bounds [180, 260]"),

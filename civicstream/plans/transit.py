@@ -58,12 +58,12 @@ def enriched_message_value(raw_text: Column) -> Column:
     """The published enriched ping: the original JSON object with the lookup fields merged over it.
 
     Unknown fields of the ping pass through; the four lookup fields replace same-named ones.
-    A ping that repeats a field keeps only its known fields, each with its last value.
+    Of a field that a ping repeats, the last value counts.
     """
-    names = F.json_object_keys(raw_text)
-    known = F.to_json(F.from_json(raw_text, ", ".join(f"`{f}` VARIANT" for f in config.FEED_FIELDS[config.BUS_GPS]), jv.JSON_OPTIONS))
-    unique = F.when(F.size(F.array_distinct(names)) == F.size(names), raw_text).otherwise(known)
-    original = F.from_json(unique, "map<string,variant>", jv.JSON_OPTIONS)
+    sent = F.from_json(raw_text, "map<string,variant>", jv.JSON_OPTIONS)
+    names = F.map_keys(sent)
+    last = F.filter(F.map_entries(sent), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    original = F.when(F.size(F.array_distinct(names)) == F.size(names), sent).otherwise(F.map_from_entries(last))
     extra_keys = ["route_name", "terminal", "scheduled_arrival_time", "enrichment_status"]
     kept = F.map_filter(original, lambda k, v: ~k.isin(*extra_keys))
     added = F.from_json(F.to_json(F.struct(*[F.col(k) for k in extra_keys])), "map<string,variant>")

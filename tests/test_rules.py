@@ -16,6 +16,7 @@ from civicstream import config
 from civicstream.operators import detectors, dlq
 from civicstream.operators import validation as val
 from civicstream.plans import feeds, transit
+from tests import model
 
 BASE_TS = dt.datetime(2026, 9, 14, tzinfo=dt.timezone.utc)
 BUS = {"bus_id": "BUS-700312", "route_id": "R7044", "lat": -33.25, "lon": 151.5, "speed_kmh": 27.5, "timestamp": 1789430400000}
@@ -230,3 +231,23 @@ def test_timetable_and_zone_csv(spark, scratch_dir):
         f.write("zone,zone_name,population,number_schools\nZone-A,Alpha,1000,3\nZone-B,Beta,,2\n")
     zones = landed.read_zone_profile_csv(spark, zpath).orderBy("zone").collect()
     assert [tuple(z) for z in zones] == [("Zone-A", "Alpha", 1000, 3), ("Zone-B", "Beta", None, 2)]
+
+
+def test_numbers_of_any_size_print_as_the_devices_wrote_them(spark):
+    big = [10**15, 2**63, -(2**63) - 1, 12345678901234567890123, -(10**42) - 7, 1e22, -12345678901234567890123.5, 1e300]
+    for feed, field, sent in ((config.BUS_GPS, "lat", BUS), (config.AIR_QUALITY, "aqi", {"sensor_id": "s", "zone": "z", "timestamp": 1}),
+                              (config.SMART_METERS, "voltage", {"meter_id": "m", "ward_id": "w", "timestamp": 1, "kwh_reading": 1, "power_factor": 1})):
+        payloads = [{**sent, field: v} for v in big]
+        assert reasons(spark, feed, payloads) == ["; ".join(model.errors(feed, p)) for p in payloads]
+    meters = [{"meter_id": "m", "ward_id": "w", "timestamp": 1, "kwh_reading": -(10**30), "voltage": 200, "power_factor": 1}]
+    assert reasons(spark, config.SMART_METERS, meters) == [f"kWh reading -{10**30} cannot be negative"]
+
+
+def test_pings_that_repeat_a_field_keep_their_other_fields(spark):
+    sent = '{"door_state": "open", "lat": 1, "route_name": "x", "lat": 2, "diag": {"a": [1, null]}, "door_state": "shut", "lat": 3.5}'
+    found = spark.createDataFrame([(sent, "Harbour", "Pier", "08:00", "SUCCESS")], "raw string, route_name string, terminal string, scheduled_arrival_time string, enrichment_status string")
+    value = json.loads(found.select(transit.enriched_message_value(F.col("raw"))).first()[0])
+    assert value == {
+        "door_state": "shut", "lat": 3.5, "diag": {"a": [1, None]},
+        "route_name": "Harbour", "terminal": "Pier", "scheduled_arrival_time": "08:00", "enrichment_status": "SUCCESS",
+    }
