@@ -124,36 +124,66 @@ def pair_observations(pings: DataFrame, max_age_ms: int = config.BUNCHING_MAX_AG
     )
 
 
+def _bunching_fold(observations: str, start: str, distance_m: float, duration_ms: int) -> str:
+    """SQL of a pass through sorted observations from a given start time: the start time after them and the alerting ones."""
+    return f"""aggregate({observations},
+        named_struct('start', cast({start} as bigint), 'alerts', slice(obs, 1, 0)),
+        (acc, x) -> case
+            when x.distance_m >= {distance_m} then named_struct('start', cast(null as bigint), 'alerts', acc.alerts)
+            when acc.start is null then named_struct('start', x.timestamp, 'alerts', acc.alerts)
+            when x.timestamp - acc.start >= {duration_ms} then named_struct('start', x.timestamp, 'alerts', array_append(acc.alerts, x))
+            else acc end)"""
+
+
 def bunching_alerts(
     observations: DataFrame,
     distance_m: float = config.BUNCHING_DISTANCE_M,
     duration_ms: int = config.BUNCHING_DURATION_MS,
+    bucket_ms: int = sequence.MAX_BUCKET_MS,
 ) -> DataFrame:
     """Alerts from pair observations: per unordered pair, each further ``duration_ms`` spent under ``distance_m``.
 
-    A far observation clears the pair's start time, so each pair's sequence
-    splits into independent close runs (``run`` = far observations so far).
-    The start moves to each alerting ping, so a run is folded in order with
-    ``aggregate`` over its sorted observations, inside the JVM.
+    A far observation clears the pair's start time and an alerting one moves
+    it, so observations must be taken in order. They are, but only within a
+    time bucket: two buses parked side by side for days never make one long
+    list. What a bucket does to the start time it is given depends only on the
+    first observation that alerts. So its summary says, for each one that may
+    be the first, with which start time the bucket ends, and a pair's summaries
+    are chained to find where every bucket begins.
     """
+    fold = lambda obs, start: _bunching_fold(obs, start, distance_m, duration_ms)
+    keys = ["route_id", "_a", "_b"]
     pair = [F.least("bus_id", "other_bus_id").alias("_a"), F.greatest("bus_id", "other_bus_id").alias("_b")]
-    df = observations.select("*", *pair).withColumn("_far", F.col("distance_m") >= distance_m)
-    w = Window.partitionBy("route_id", "_a", "_b").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_run", F.sum(F.col("_far").cast("int")).over(w))
-    close = df.filter(~F.col("_far"))
+    df = observations.filter("distance_m IS NOT NULL").select("*", *pair, sequence.bucket_of(F.col("timestamp"), bucket_ms).alias("_bucket"))
     item = F.struct(*[F.col(c) for c in ORDER], "bus_id", "other_bus_id", "distance_m")
-    runs = close.groupBy("route_id", "_a", "_b", "_run").agg(F.array_sort(F.collect_list(item)).alias("obs"))
-    fold = F.expr(
-        f"""aggregate(obs,
-              named_struct('start', cast(null as bigint), 'alerts', slice(obs, 1, 0)),
-              (acc, x) -> case
-                  when acc.start is null then named_struct('start', x.timestamp, 'alerts', acc.alerts)
-                  when x.timestamp - acc.start >= {duration_ms} then named_struct('start', x.timestamp, 'alerts', array_append(acc.alerts, x))
-                  else acc end,
-              acc -> acc.alerts)"""
-    )
-    alerts = runs.select("route_id", F.explode(fold).alias("a")).select("route_id", "a.*")
-    return alerts
+    buckets = reuse(df.groupBy(*keys, "_bucket").agg(F.array_sort(F.collect_list(item)).alias("obs"), F.min("distance_m").alias("_nearest")))
+
+    # Up to its first far observation a bucket depends on the start time that it is given.
+    far = F.array_position(F.transform("obs", lambda x: x["distance_m"] >= distance_m), True)
+    parts = buckets.select(*keys, "_bucket", "obs", far.alias("far")).withColumn("head", F.expr("if(far = 0, obs, slice(obs, 1, int(far) - 1))"))
+    summary = parts.select(*keys, F.struct(
+        "_bucket",
+        F.expr(fold("obs", "null") + ".start").alias("from_none"),
+        (F.col("far") > 0).alias("clears"),
+        F.expr(f"if(far > 0, {fold('slice(obs, greatest(int(far), 1), size(obs))', 'null')}.start, null)").alias("after_far"),
+        F.expr(f"""transform(
+            slice(head, 1, size(filter(head, x -> x.timestamp < head[0].timestamp + {duration_ms})) + 1),
+            (first, i) -> named_struct('at', first.timestamp, 'ends', {fold('slice(obs, i + 2, size(obs))', 'first.timestamp')}.start))""").alias("alerting"),
+    ).alias("s"))
+    chained = summary.groupBy(*keys).agg(F.sort_array(F.collect_list("s")).alias("s")).filter(F.size("s") > 1)
+    starts = F.expr(f"""aggregate(s,
+        named_struct('start', cast(null as bigint), 'given', cast(array() as array<struct<_bucket: bigint, _start: bigint>>)),
+        (acc, b) -> named_struct(
+            'start', case
+                when acc.start is null then b.from_none
+                when exists(b.alerting, x -> x.at - acc.start >= {duration_ms}) then filter(b.alerting, x -> x.at - acc.start >= {duration_ms})[0].ends
+                when b.clears then b.after_far
+                else acc.start end,
+            'given', if(acc.start is null, acc.given, array_append(acc.given, named_struct('_bucket', b._bucket, '_start', acc.start)))),
+        acc -> acc.given)""")
+    given = chained.select(*keys, F.inline(starts))
+    close = buckets.filter(F.col("_nearest") < distance_m).join(given, [*keys, "_bucket"], "left")
+    return close.select("route_id", F.explode(F.expr(fold("obs", "_start") + ".alerts")).alias("a")).select("route_id", "a.*")
 
 
 def bunching_incident(df: DataFrame) -> DataFrame:
