@@ -10,6 +10,8 @@ the same checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,22 +22,25 @@ from civicstream.operators import dlq
 from civicstream.operators import validation as val
 from civicstream.plans import air, feeds, transit
 from civicstream.sources import landed, sinks
-from civicstream.streaming import common
+from civicstream.streaming import common, offsets
 
 VERDICT_COLUMNS = ["partition_no", "msg_offset", "source_topic", "is_valid", "error_reason"]
 
 
-def validated_stream(raw: DataFrame, feed: str, extra: tuple = ()) -> DataFrame:
-    """Decode, validate and de-duplicate a landed-record stream.
+def validated_stream(raw: DataFrame, feed: str, extra: tuple = (), updates: bool = False) -> DataFrame:
+    """De-duplicate, decode and validate a landed-record stream.
 
-    Copies of a record are recognised however late they or the record arrive:
-    the state keeps every record's partition and offset, in RocksDB, and no
-    watermark discards a record that is behind the others.
+    Copies of a record are recognised however late they or the record arrive,
+    and no watermark discards a record that is behind the others; see
+    ``offsets`` for the state. A query that ``updates`` its results may keep no
+    state of that kind beside theirs; Spark's own removal of duplicates takes
+    its place there and keeps the key of every record.
     """
     common.use_rocksdb(raw.sparkSession)
-    decoded = feeds.decoded_feed(raw, feed)
+    decoded = feeds.decoded_feed(raw if updates else offsets.new_records(raw), feed)
     cols = ["msg_key", "raw_text", "is_object", ("device_id", val.device_key(feed)), *extra]
-    return feeds.project(decoded, feed, cols).dropDuplicates(landed.RECORD_KEY)
+    typed = feeds.project(decoded, feed, cols)
+    return typed.dropDuplicates(landed.RECORD_KEY) if updates else typed
 
 
 def start_feed_validation(
@@ -112,7 +117,7 @@ def start_health_advisories(
     There is no lateness limit unless ``watermark`` is given, so window state
     grows with the data's time span; advisories are never retracted.
     """
-    readings = validated_stream(air_raw, config.AIR_QUALITY, ("zone", "aqi", "timestamp")).filter("is_valid")
+    readings = validated_stream(air_raw, config.AIR_QUALITY, ("zone", "aqi", "timestamp"), updates=True).filter("is_valid")
     readings = readings.filter(F.col("timestamp").isNotNull()).withColumn("event_time", jv.epoch_ms_to_timestamp(F.col("timestamp"))).filter("event_time IS NOT NULL")
     if watermark:
         readings = readings.withWatermark("event_time", watermark)
@@ -188,14 +193,28 @@ def start_gridlock(
     spark: SparkSession, traffic_raw: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None, log_rows: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Gridlock detection per junction in arrival order; alerts go to the incident stream (and the job log if asked)."""
+    """Gridlock detection per junction in arrival order; alerts go to the incident stream (and the job log if asked).
+
+    Each junction's run of slow cycles is carried from one micro-batch to the next in a small table beside the alerts.
+    """
     from civicstream.streaming import detectors
 
-    common.use_rocksdb(spark)
     cycles = validated_stream(traffic_raw, config.TRAFFIC_SIGNALS, ("junction_id", "zone", "avg_wait_sec", "timestamp")).filter("is_valid")
-    alerts = detectors.gridlock_stream(cycles)
-    return alerts.writeStream.foreachBatch(_alert_sink(out_root, "gridlock", bootstrap_servers, log_rows)).option(
-        "checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
+    state_root = os.path.join(out_root, "state")
+    publish = _alert_sink(out_root, "gridlock", bootstrap_servers, log_rows)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        carried = common.previous_state(batch.sparkSession, state_root, "runs", batch_id, detectors.RUNS)
+        batch = batch.persist()  # read twice by the scan
+        scanned = detectors.gridlock_runs(batch, carried).persist()
+        try:
+            publish(detectors.gridlock_alerts(scanned), batch_id)
+            common.write_batch(detectors.latest_runs(scanned, carried), state_root, "runs", batch_id)
+        finally:
+            scanned.unpersist()
+            batch.unpersist()
+
+    return cycles.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**common.trigger(interval)).start()
 
 
 def start_bunching(
@@ -243,8 +262,6 @@ def start_incidents(
 
     Separate queries keep an idle feed from holding back the others.
     """
-    import os
-
     starts = {"gridlock": (start_gridlock, config.TRAFFIC_SIGNALS), "bunching": (start_bunching, config.BUS_GPS), "aqi": (start_aqi_emergency, config.AIR_QUALITY)}
     return [
         start(spark, sources[feed], out_root, os.path.join(checkpoint_root, name), bootstrap_servers, log_rows, interval)
