@@ -16,15 +16,15 @@ TABLE_CHARS = 4_500_000
 class ChunkTable:
     """Distinct chunks with what ``segment`` makes of them."""
 
-    def __init__(self, segment: Callable[[list[str]], Iterable]):
-        self.segment, self.entries, self.older, self.chars = segment, {}, {}, 0
+    def __init__(self, segment: Callable[[list[str]], Iterable], most_chars: int = TABLE_CHARS):
+        self.segment, self.most_chars, self.entries, self.older, self.chars = segment, most_chars, {}, {}, 0
 
     def look_up(self, chunks: list[str]) -> list:
         """The entry of each chunk, by position."""
         try:
             return list(map(self.entries.__getitem__, chunks))
         except KeyError:
-            if self.chars > TABLE_CHARS:
+            if self.chars > self.most_chars:
                 self.entries, self.older, self.chars = {}, self.entries, 0
             missing = [c for c in set(chunks) if c not in self.entries]
             new = [c for c in missing if c not in self.older]

@@ -64,4 +64,4 @@ def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text decoded from them."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).drop("decoded")
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), with_decoded=False)
