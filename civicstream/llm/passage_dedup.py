@@ -4,8 +4,9 @@ Every string of 50 bytes counts that also begins in a document with a smaller
 id. Equal strings have equal anchors: the smallest hash of the 16-byte strings
 in them. So neighbouring strings with one anchor travel together, as a stretch
 of text, to the shard of this anchor. A shard sorts the suffixes of the
-stretches whose anchor several documents share, and reads from common prefixes
-which strings are equal and where each occurs first.
+stretches whose anchor several documents share, with enough of the text on one
+side of it, and reads from common prefixes which strings are equal and where
+each occurs first.
 
 A passage that very many documents have would fill its shards. So stretches
 with the commonest anchors go another way: equal ones close to each other are
@@ -65,14 +66,19 @@ def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return data[np.repeat(start - before, length) + np.arange(length.sum())]
 
 
+def anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of every string of ``ANCHOR_BYTES`` bytes in ``data``."""
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
+    hashes = (eight[: 8 - ANCHOR_BYTES] * MIX[0]) ^ (eight[ANCHOR_BYTES - 8 :] * MIX[1] >> np.uint64(9))
+    return (hashes * MIX[2] >> np.uint64(32)).astype(np.uint32)
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, number of strings and anchor of each run of neighbouring strings with one anchor."""
     n = len(data) - least + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 3
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
-    hashes = (eight[: 8 - ANCHOR_BYTES] * MIX[0]) ^ (eight[ANCHOR_BYTES - 8 :] * MIX[1] >> np.uint64(9))
-    least_hash = (hashes * MIX[2] >> np.uint64(32)).astype(np.uint32)
+    least_hash = anchor_hashes(data)
     width, done = least - ANCHOR_BYTES + 1, 1
     while done < width:  # the minimum over a window, from two overlapping halves
         step = min(done, width - done)
@@ -139,6 +145,38 @@ def _segment_hashes(data: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.stack([np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * f[place], before) for f in factors(int(length.max(initial=0)))])
 
 
+def may_repeat(text: np.ndarray, length: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, least: int) -> np.ndarray:
+    """Which stretches may have a string of ``least`` bytes in common with another document.
+
+    ``first`` and ``last`` are the smallest and largest document with each
+    stretch. Of what a string has besides its anchor, at least half lies on one
+    side. So where two stretches share a string, their bytes up to the anchor
+    or from it on are the same for that far. If a stretch has its anchor
+    several times, nothing is known about any stretch with this anchor.
+    """
+    end = np.cumsum(length)
+    side = (least - ANCHOR_BYTES + 1) // 2
+    of = np.repeat(np.arange(len(length)), length)[: 1 - ANCHOR_BYTES]
+    at = np.flatnonzero(anchor_hashes(text) == anchor[of])
+    at = at[at + ANCHOR_BYTES <= end[of[at]]]
+    places = np.bincount(of[at], minlength=len(length))
+    found = np.isin(anchor, anchor[places != 1])
+    at = at[places[of[at]] == 1]
+    windows = np.lib.stride_tricks.sliding_window_view(text, side + ANCHOR_BYTES)
+    for begin in (at - side, at):
+        inside = (begin >= (end - length)[of[at]]) & (begin + side + ANCHOR_BYTES <= end[of[at]])
+        mine, begin = of[at[inside]], begin[inside]
+        if not len(mine):
+            continue
+        key = ((windows[begin].astype(np.uint64) + np.uint64(1)) * factors(side + ANCHOR_BYTES)[0]).sum(1, dtype=np.uint64)
+        order = np.argsort(key)
+        group = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+        mine = mine[order]
+        several = np.minimum.reduceat(first[mine], group) < np.maximum.reduceat(last[mine], group)
+        found[mine[np.repeat(several, np.diff(np.append(group, len(mine))))]] = True
+    return found
+
+
 def first_documents(text: np.ndarray, count: np.ndarray, doc: np.ndarray, anchor: np.ndarray, least: int, most_bytes: int = MOST_BYTES) -> np.ndarray:
     """The smallest document that each string of the stretches occurs in.
 
@@ -214,12 +252,16 @@ def _repeats(table: pa.Table, least: int) -> pa.Table:
     # Copies of a stretch count once, with the smallest document that has it.
     order = np.lexsort((doc, hashes[1], hashes[0], count, anchor))
     new = np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(count[order]) != 0) | (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0))
-    one = order[new]
+    one, last = order[new], doc[order[np.append(new[1:], True)]]
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
     length = count + least - 1
-    first = first_documents(gather(text, (np.cumsum(length) - length)[one], length[one]), count[one], doc[one], anchor[one], least)
+    distinct = gather(text, (np.cumsum(length) - length)[one], length[one])
+    kept = may_repeat(distinct, length[one], anchor[one], doc[one], last, least)
     string = np.cumsum(count[one]) - count[one]
+    first = np.full(count[one].sum(), NO_ID)
+    if kept.any():
+        first[np.repeat(kept, count[one])] = first_documents(distinct[np.repeat(kept, length[one])], count[one][kept], doc[one][kept], anchor[one][kept], least)
     found = []
     ends = np.cumsum(count)
     a = 0

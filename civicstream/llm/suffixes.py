@@ -6,7 +6,6 @@ import numpy as np
 
 #: Longest text: three of its positions must fit into 63 bits.
 MOST_BYTES = (1 << 21) - 2
-LANE = 256
 
 
 def suffix_array(text: np.ndarray, most: int) -> np.ndarray:
@@ -42,27 +41,19 @@ def suffix_array(text: np.ndarray, most: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """How many bytes each suffix shares with the one before it in ``order``, up to ``most``.
 
-    Kasai's method: a suffix shares at least one byte less than the suffix one
-    position earlier did. This holds if the latter's partner, moved on by one
-    as well, still comes first; it may not where both are tied in ``order``.
-    Many stretches of the text are scanned side by side.
+    Compares eight bytes at a time; only pairs that are still equal go on.
     """
     n = len(text)
-    before, rank = np.full(n, -1), np.full(n + 1, n)
-    before[order[1:]] = order[:-1]
-    rank[order] = np.arange(n)
-    shared, lanes = np.zeros(n, np.int64), np.arange(0, n, LANE)
-    kept = np.zeros(len(lanes), np.int64)
-    for step in range(min(LANE, n)):
-        here = lanes[lanes + step < n] + step
-        other = before[here]
-        known = (other >= 0) & (rank[before[here - 1] + 1] < rank[here])
-        kept = np.where(known, np.maximum(kept[: len(here)] - 1, 0), 0)
-        limit = np.where(other < 0, 0, np.minimum(most, n - np.maximum(here, other)))
-        going = np.flatnonzero(kept < limit)
-        while len(going):
-            going = going[text[here[going] + kept[going]] == text[other[going] + kept[going]]]
-            kept[going] += 1
-            going = going[kept[going] < limit[going]]
-        shared[here] = kept
-    return shared[order]
+    padded = np.concatenate([text, np.zeros(most + 8, np.uint8)])
+    eight = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view("<u8").ravel()
+    shared, limit = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    limit[1:] = np.minimum(most, n - np.maximum(order[1:], order[:-1]))
+    going, here, other = np.arange(1, n), order[1:], order[:-1]
+    for depth in range(0, most, 8):
+        differ = eight[here + depth] ^ eight[other + depth]
+        ended = differ != 0
+        lowest = differ[ended] & (~differ[ended] + np.uint64(1))  # the first bit that differs
+        shared[going[ended]] = depth + (np.frexp(lowest.astype(np.float64))[1] - 1) // 8
+        going, here, other = going[~ended], here[~ended], other[~ended]
+    shared[going] = most
+    return np.minimum(shared, limit)

@@ -5,6 +5,7 @@ import random
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicstream.llm import passage_dedup
@@ -26,6 +27,16 @@ def test_suffix_array_and_common_prefixes(letters):
         assert n == most or a[n : n + 1] != b[n : n + 1] or not a[n:]
 
 
+def test_common_prefixes_equal_a_plain_comparison():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        text, most = rng.integers(0, rng.integers(1, 5), rng.integers(1, 120)).astype(np.uint8), int(rng.integers(1, 60))
+        order = suffix_array(text, most)
+        suffixes = [text[i : i + most].tolist() for i in order]
+        plain = [next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b))) for a, b in zip(suffixes, suffixes[1:], strict=False)]
+        assert common_prefixes(text, order, most).tolist() == [0, *plain]
+
+
 def removed(docs: list[tuple[int | None, str | None]], least: int) -> list[tuple]:
     first: dict[bytes, float] = {}
     rows = [(float("inf") if i is None else i, (t or "").encode()) for i, t in docs]
@@ -97,6 +108,21 @@ def test_shards_do_not_grow_with_the_copies_of_a_passage(spark):
     assert sorted(r.doc for r in spans) == list(range(1, 600))
 
 
+@pytest.mark.parametrize(("phrase", "repeats"), [(30, False), (60, True)])
+def test_only_text_that_may_repeat_is_sorted(monkeypatch, phrase, repeats):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))  # made-up text
+    shared = letters(phrase)
+    texts = [letters(70) + shared + letters(70) for _ in range(40)]
+    batch = pa.RecordBatch.from_pydict({"doc": pa.array(range(40), pa.int64()), "tag": pa.array([0] * 40, pa.int64()), "text": texts})
+    sent = pa.Table.from_batches(passage_dedup._send(iter([batch]), 1, 50, np.zeros(0, np.int64)))
+    whole, sizes = passage_dedup.first_documents, []
+    monkeypatch.setattr(passage_dedup, "first_documents", lambda text, *rest: sizes.append(len(text)) or whole(text, *rest))
+    spans = passage_dedup._repeats(sent, 50)
+    assert sorted(set(spans.column("doc").to_pylist())) == (list(range(1, 40)) if repeats else [])
+    assert bool(sum(sizes)) == repeats
+
+
 def test_pieces_of_one_anchor_are_merged():
     docs = [(i, t) for i, t in made_up_documents()[:60]]
     least = 50
