@@ -20,7 +20,7 @@ from civicstream.sources.landed import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Characters of distinct words that a worker keeps at most, twice over: some 45 MB each time.
+#: Characters of distinct words that a worker keeps at most, twice over: less than 80 MB each time.
 TABLE_CHARS = 3_000_000
 
 
